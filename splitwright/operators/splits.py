@@ -126,13 +126,15 @@ def stratified_quotas(
     return t.select(label, "n", "train_n", "val_n", "test_n", "fold_offset")
 
 
-def _ranked_by_class(df: DataFrame, label: str, key: Sequence[str], seed: int, bits: int, quotas_of) -> DataFrame:
+def _ranked_by_class(
+    df: DataFrame, label: str, key: Sequence[str], seed: int, bits: int, quotas_of, tie_break: Sequence[str] = ()
+) -> DataFrame:
     """Rank rows within their class and attach that class's quota columns (one data shuffle)."""
     d = with_digest_bucket(df.where(F.col(label).isNotNull()), key, seed, bits)
     offsets = bucket_offsets(d, [label])
     counts = offsets.groupBy(label).agg(F.sum(BUCKET_ROWS).alias("n"))
     table = offsets.join(quotas_of(counts), [label], "inner")
-    return rank_with_offsets(d, table, [label], [DIGEST, *key], _RANK).drop(DIGEST, BUCKET)
+    return rank_with_offsets(d, table, [label], [DIGEST, *key, *tie_break], _RANK).drop(DIGEST, BUCKET)
 
 
 def stratified_split(
@@ -145,15 +147,17 @@ def stratified_split(
     min_count: int = 10,
     k: int = 10,
     bits: int = DEFAULT_BUCKET_BITS,
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``split`` ('train', 'val', 'test') and ``fold`` (1..k for train, else null).
 
     Rows with a null label and classes under ``min_count`` rows are dropped.  ``key`` is a
-    list of non-null columns that identify a row; rows equal on all of them are
-    interchangeable (for a table without a key, pass every column).
+    list of non-null columns that feed the seeded order; ``tie_break`` orders rows that share
+    a key.  Rows equal on both are interchangeable (for a table without a key, pass every
+    column as the key).
     """
     ranked = _ranked_by_class(
-        df, label, key, seed, bits, lambda c: stratified_quotas(c, label, holdout, test_share, min_count)
+        df, label, key, seed, bits, lambda c: stratified_quotas(c, label, holdout, test_share, min_count), tie_break
     )
     r = F.col(_RANK)
     split = (
