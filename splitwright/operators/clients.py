@@ -45,7 +45,7 @@ def _schedule(client_counts: Sequence[int]) -> Column:
 def rotation_schedule(spark, client_counts: Sequence[int] = DEFAULT_CLIENT_COUNTS, k: int = 10) -> DataFrame:
     """One row per configuration, client and local fold with the source fold behind it."""
     base = spark.range(1).select(F.inline(_schedule(client_counts)))
-    out = base.withColumn("local_fold", F.explode(F.sequence(F.lit(1), F.lit(k))).cast("int"))
+    out = base.withColumn("local_fold", F.explode(F.sequence(F.lit(1), F.lit(k)).cast("array<int>")))
     return out.withColumn("fold", source_fold(F.col("local_fold"), F.col("client_id"), F.col("num_clients"), k))
 
 
@@ -80,7 +80,7 @@ def cv_iteration(client_rows: DataFrame, iteration: int, role_col: str = "role")
 def cv_all_iterations(client_rows: DataFrame, k: int = 10, role_col: str = "role") -> DataFrame:
     """:func:`cv_iteration` for iterations 1..k at once, with an ``iteration`` column."""
     train = client_rows.where(F.col("split") == "train")
-    out = train.select(F.explode(F.sequence(F.lit(1), F.lit(k))).cast("int").alias("iteration"), "*")
+    out = train.select(F.explode(F.sequence(F.lit(1), F.lit(k)).cast("array<int>")).alias("iteration"), "*")
     role = F.when(F.col("local_fold") == F.col("iteration"), F.lit("validate")).otherwise(F.lit("train"))
     return out.withColumn(role_col, role)
 

@@ -89,14 +89,16 @@ def seeded_rank(
 def with_range_bucket(df: DataFrame, value: Column, buckets: int = DEFAULT_RANGE_BUCKETS) -> DataFrame:
     """Add an equal-width bucket of a numeric value between its minimum and maximum.
 
-    The bounds are scalar subqueries, computed once by Spark and embedded in the plan; the
-    bucket never decreases as the value grows, which is all the rank needs.
+    The two bounds come from one small aggregate job and are embedded in the plan as
+    literals, so the counting and the ranking branch see the same buckets; the bucket never
+    decreases as the value grows, which is all the rank needs.
     """
-    probe = df.select(value.cast("long").alias("_v"))
-    lo = probe.select(F.min("_v")).scalar()
-    hi = probe.select(F.max("_v")).scalar()
-    width = (hi - lo + 1).cast("double")
-    raw = F.floor((value.cast("long") - lo).cast("double") / width * F.lit(float(buckets)))
+    bounds = df.select(value.cast("long").alias("_v")).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    lo, hi = bounds.first()
+    lo = 0 if lo is None else int(lo)
+    hi = lo if hi is None else int(hi)
+    width = float(hi - lo + 1)
+    raw = F.floor((value.cast("long") - F.lit(lo)).cast("double") / F.lit(width) * F.lit(float(buckets)))
     return df.withColumn(BUCKET, F.least(raw.cast("long"), F.lit(buckets - 1).cast("long")))
 
 
