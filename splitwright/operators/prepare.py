@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from splitwright.functions.parsing import nan_to_null, parse_decimal
-from splitwright.operators.ranking import ordered_rank
+from splitwright.operators.ranking import (
+    BUCKET,
+    BUCKET_OFFSET,
+    DEFAULT_RANGE_BUCKETS,
+    bucket_offsets,
+    rank_with_offsets,
+    with_range_bucket,
+)
 
 _STAT_FUNCTIONS = {
     "mean": F.avg,
@@ -122,7 +129,16 @@ def impute_median(
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), m[c]) for c in columns})
 
 
-def cap_rows(df: DataFrame, n: int, order_by: Sequence[str], bucket_value: Column | None = None) -> DataFrame:
-    """Keep the first ``n`` rows in ``order_by`` order, ranked without a single-task sort."""
-    ranked = ordered_rank(df, order_by, bucket_value=bucket_value, rank_col="_cap_rank")
+def cap_rows(df: DataFrame, n: int, order_by: Sequence[str], bucket_value: Column | None = None,
+             buckets: int = DEFAULT_RANGE_BUCKETS) -> DataFrame:
+    """Keep the first ``n`` rows in ``order_by`` order, without a single-task sort.
+
+    Rows are counted per range bucket of the leading order value; buckets that start at or
+    after rank ``n`` are dropped by the offsets join, so only the rows that can survive the
+    cap are ranked.
+    """
+    value = bucket_value if bucket_value is not None else F.col(order_by[0])
+    d = with_range_bucket(df, value, buckets)
+    offsets = bucket_offsets(d, ()).where(F.col(BUCKET_OFFSET) < n)
+    ranked = rank_with_offsets(d, offsets, (), list(order_by), "_cap_rank").drop(BUCKET)
     return ranked.where(F.col("_cap_rank") < n).drop("_cap_rank")

@@ -28,6 +28,7 @@ from splitwright.operators.prepare import (
     median_table,
     nan_as_null,
 )
+from splitwright.sources.storage import ensure_checkpoint_dir
 from splitwright.sources.tables import GLYPH_FEATURES, POWER_MEASURES, VITAL_MEASURES, read_table
 
 # Per-stay statistics of the vital signs, in output order: measure -> statistics.
@@ -51,6 +52,17 @@ STAY_FILLED = tuple(c for c in VITAL_STAT_COLUMNS if not c.endswith("_count")) +
 STAY_NUMERIC = VITAL_STAT_COLUMNS + ("acuity", "gender_encoded", "transport_ambulance")
 
 
+def stable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's shared folder and continue from the stored copy.
+
+    Used where several eager steps (medians, cap bounds, quotas) would otherwise each
+    recompute the same joins, and so that a lost executor does not restart from the raw
+    tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def flow_records_prepared(spark: SparkSession, tables: str) -> DataFrame:
     """Network flows as the splitting job receives them: ``flow_id`` key, features, ``attack_type`` last; NaN as null."""
     flows = nan_as_null(read_table(spark, tables, "flow_records"))
@@ -127,6 +139,6 @@ def stay_feature_medians(spark: SparkSession, tables: str, approx: bool = False)
 
 def ed_stay_features(spark: SparkSession, tables: str, approx: bool = False, cap: int = STAY_ROW_CAP) -> DataFrame:
     """Labelled per-stay feature table: medians fill the nulls, then the first ``cap`` rows by ``stay_id`` stay."""
-    unfilled = stay_features_unfilled(spark, tables)
+    unfilled = stable(stay_features_unfilled(spark, tables))
     filled = impute_median(unfilled, STAY_FILLED, approx=approx)
     return cap_rows(filled, cap, ["stay_id"])

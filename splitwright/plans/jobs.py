@@ -189,25 +189,6 @@ def power_dropped_readings(spark: SparkSession, tables: str) -> DataFrame:
     return dropped.select("reading_id", "meter_id", target.alias("raw_value"), reason.alias("reason"))
 
 
-def power_cv_iteration_sizes(spark: SparkSession, tables: str, client_counts=DEFAULT_CLIENT_COUNTS,
-                             k: int = K) -> DataFrame:
-    """Local train and validate row counts of every client's every blocked CV iteration.
-
-    Counts come from the ten source-fold sizes (one aggregate), and the rotation maps each
-    (configuration, client, iteration) to the source fold it validates on; the data rows
-    are never multiplied.
-    """
-    sizes = R.fold_size_table(power_split_assignment(spark, tables), k).where(F.col("fold").isNotNull())
-    per_fold = sizes.select(F.col("fold").alias("_src"), F.col("rows").alias("validate_rows"),
-                            F.sum("rows").over(Window.partitionBy()).alias("train_size"))
-    pairs = [(n, c, i) for n in client_counts for c in range(1, n + 1) for i in range(1, k + 1)]
-    grid = spark.createDataFrame(pairs, "num_clients int, client_id int, iteration int")
-    grid = grid.withColumn("_src", source_fold(F.col("iteration"), F.col("client_id"), F.col("num_clients"), k))
-    out = grid.join(per_fold, "_src", "inner")
-    return out.select("num_clients", "client_id", "iteration",
-                      (F.col("train_size") - F.col("validate_rows")).cast("long").alias("train_rows"), "validate_rows")
-
-
 # ---------------------------------------------------------------------------------------
 # Per-stay table reports
 # ---------------------------------------------------------------------------------------

@@ -52,11 +52,13 @@ class DatasetSpec:
     def assign(self, prepared: DataFrame, seed: int = 42, k: int = 10) -> DataFrame:
         """Prepared rows plus ``split`` and ``fold``; stratified datasets drop null labels and rare classes."""
         if self.stratified:
-            return stratified_split(
+            out = stratified_split(
                 prepared, self.label, list(self.rank_key or self.key), seed=seed, k=k,
                 min_count=self.min_count, tie_break=list(self.tie_break),
             )
-        return sequential_split(prepared, list(self.order_by), k=k)
+        else:
+            out = sequential_split(prepared, list(self.order_by), k=k)
+        return out.select(*prepared.columns, "split", "fold")
 
 
 NET_FLOWS = DatasetSpec(

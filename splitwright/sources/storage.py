@@ -69,6 +69,14 @@ def list_files(spark: SparkSession, root: str, suffix: str = "") -> list[tuple[s
     return out
 
 
+def list_dirs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root`` (no recursion; empty if ``root`` is absent)."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file this run wrote to its final name (parent folders are created)."""
     jvm = spark.sparkContext._jvm
@@ -89,6 +97,17 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file such as a manifest or commit record."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Short digest of the names, sizes and modification times of the files under ``paths``.
 
