@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from splitwright.functions.percent import percent
+from splitwright.operators.audit import audit_export
 from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, cv_all_iterations, cv_iteration, source_fold
 from splitwright.plans.specs import DATASETS, DatasetSpec, assigned
 from splitwright.sources import export as X
@@ -325,3 +326,17 @@ def power_cv_iteration_sizes(spark: SparkSession, tables: str, k: int = K, root:
         "_total", F.coalesce(total, F.lit(0)))
     return out.select("num_clients", "client_id", F.col("iteration").cast("int"),
                       (F.col("_total") - F.col("validate_rows")).cast("long").alias("train_rows"), "validate_rows")
+
+
+def split_audit(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Audit every dataset's written export against its prepared rows: one row per dataset and check."""
+    root = ensure_exports(spark, tables, root)
+    frames = []
+    for info in X.discover(spark, root):
+        spec = DATASETS[info.dataset]
+        prepared = spec.prepare(spark, tables)
+        rows = X.read_export(spark, root, info)
+        checks = audit_export(prepared, rows, spec.label, spec.identity(prepared.columns), spec.stratified,
+                              info.client_counts, info.k, spec.min_count)
+        frames.append(checks.select(F.lit(info.dataset).alias("dataset"), "check", "violations"))
+    return _union(frames)

@@ -7,7 +7,7 @@ entry with its preparation function, label, identity columns and split kind.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,8 @@ TIMESERIES = "timeseries"
 class DatasetSpec:
     """How one dataset is prepared and split.
 
-    ``key`` columns identify a row and are carried but are not features.  ``rank_key``
+    ``key`` columns identify a row and are carried but are not features (``key_unique``
+    says whether they identify it alone).  ``rank_key``
     feeds the seeded shuffle of a stratified split (defaults to ``key``); ``tie_break``
     orders rows that share it.  Time series are cut in ``order_by`` order instead.
     """
@@ -38,7 +39,11 @@ class DatasetSpec:
     tie_break: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     min_count: int = 10
-    extra: dict = field(default_factory=dict)
+    key_unique: bool = True
+
+    def identity(self, columns: list[str]) -> list[str]:
+        """Columns that tell rows apart: the key when it is unique, else every data column."""
+        return list(self.key) if self.key and self.key_unique else [c for c in columns if c not in ("split", "fold")]
 
     @property
     def stratified(self) -> bool:
@@ -75,7 +80,7 @@ HOUSEHOLD_POWER = DatasetSpec(
 )
 ED_VISITS = DatasetSpec(
     name="ed_visits", tables=("ed_stays", "ed_vitals", "ed_triage"), task_type=CLASSIFICATION, label="disposition",
-    prepare=ds.ed_stay_features, key=("stay_id",), tie_break=("acuity",),
+    prepare=ds.ed_stay_features, key=("stay_id",), tie_break=("acuity",), key_unique=False,
 )
 
 DATASETS: dict[str, DatasetSpec] = {s.name: s for s in (NET_FLOWS, GLYPHS, HOUSEHOLD_POWER, ED_VISITS)}
