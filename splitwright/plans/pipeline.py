@@ -20,7 +20,8 @@ from splitwright.operators.audit import audit_export
 from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, cv_all_iterations, cv_iteration, source_fold
 from splitwright.plans.specs import DATASETS, DatasetSpec, assigned
 from splitwright.sources import export as X
-from splitwright.sources.storage import fingerprint, shared_dir
+from splitwright.sources.file_tree import fold_file_listing, write_fold_files
+from splitwright.sources.storage import fingerprint, run_dir, shared_dir
 from splitwright.sources.tables import table_path
 
 K = 10
@@ -340,3 +341,21 @@ def split_audit(spark: SparkSession, tables: str, root: str | None = None) -> Da
                               info.client_counts, info.k, spec.min_count)
         frames.append(checks.select(F.lit(info.dataset).alias("dataset"), "check", "violations"))
     return _union(frames)
+
+
+def power_reference_layout_export(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Write the meter readings' client export as the one-file-per-fold CSV tree; one row per file.
+
+    Files hold the prepared columns without ``reading_id``, label last, in ``reading_id`` order.
+    """
+    export = export_root(spark, tables) if root is None else root
+    spec = DATASETS["household_power"]
+    info = X.committed(spark, export, spec.name)
+    if not X.version_complete(spark, export, info, input_fingerprint(spark, tables, spec), DEFAULT_CLIENT_COUNTS, K):
+        info = export_dataset(spark, tables, spec, export)
+    rows = X.read_export(spark, export, info)
+    target = run_dir(spark, "fold_files")
+    write_fold_files(rows, target, spec.name, order_by=["reading_id"], drop=["reading_id"],
+                     client_counts=info.client_counts, k=info.k)
+    columns = [c for c in rows.columns if c not in X.PARTITIONS and c != "reading_id"]
+    return fold_file_listing(spark, target, spec.name, columns)
