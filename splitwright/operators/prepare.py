@@ -82,29 +82,62 @@ def entity_stats(df: DataFrame, key: str, stats: Mapping[str, Sequence[str]]) ->
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
+def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000) -> DataFrame:
+    """One row with the exact median of every column (as double, null if it has no values).
+
+    Gathering every value of a column into one task does not scale, so the median is found
+    in two aggregate passes:
+
+    1. ``percentile_approx`` at ``0.5 -/+ 3 / accuracy`` gives two values ``lo`` and ``hi``
+       whose ranks are guaranteed to lie below and above the middle rank (its rank error
+       is at most ``n / accuracy``), along with the count ``n``;
+    2. rows below ``lo`` are counted, and only the values in ``[lo, hi]`` (about
+       ``8 n / accuracy`` of them) are gathered and sorted; the middle one or two are read
+       off at their rank within that window.
+
+    The two bounds per column are scalars embedded in the second pass as literals.
+
+    The result is the mean of the two middle values, as an exact median should be.
+    """
+    cast = {c: F.col(c).cast("double") for c in columns}
+    p_lo, p_hi = max(0.0, 0.5 - 3.0 / accuracy), min(1.0, 0.5 + 3.0 / accuracy)
+    bounds = df.agg(*[F.percentile_approx(cast[c], [p_lo, p_hi], accuracy).alias(c) for c in columns]).first()
+    second = []
+    for i, c in enumerate(columns):
+        lo, hi = bounds[c] if bounds[c] else (None, None)
+        inside = (cast[c] >= F.lit(lo)) & (cast[c] <= F.lit(hi)) if lo is not None else F.lit(False)
+        second += [F.count(cast[c]).alias(f"_n{i}"),
+                   (F.count_if(cast[c] < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"_below{i}"),
+                   F.array_sort(F.collect_list(F.when(inside, cast[c]))).alias(f"_w{i}")]
+    window = df.agg(*second)
+    out = []
+    for i, c in enumerate(columns):
+        n, below, w = F.col(f"_n{i}"), F.col(f"_below{i}"), F.col(f"_w{i}")
+        k1 = F.call_function("div", n - 1, F.lit(2)) - below + 1
+        k2 = F.call_function("div", n, F.lit(2)) - below + 1
+        value = (F.element_at(w, k1.cast("int")) + F.element_at(w, k2.cast("int"))) / 2
+        out.append(F.when(n > 0, value).cast("double").alias(c))
+    return window.select(*out)
+
+
 def median_table(
     df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 10000
 ) -> DataFrame:
     """One row per column: ``feature, median, n_missing``.
 
-    Exact medians average the two middle values and ignore nulls; ``approx`` uses
-    ``percentile_approx`` whose rank error is at most ``n / accuracy``.  An all-null column
-    gives a null median.
+    Exact medians (:func:`exact_medians`) average the two middle values and ignore nulls;
+    ``approx`` uses ``percentile_approx`` whose rank error is at most ``n / accuracy``.  An
+    all-null column gives a null median.
     """
-    def med(c: str) -> Column:
-        v = F.col(c).cast("double")
-        return F.percentile_approx(v, 0.5, accuracy) if approx else F.median(v)
-
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(med(c).cast("double").alias(f"_m{i}"))
-        aggs.append(F.count_if(F.col(c).isNull()).cast("long").alias(f"_n{i}"))
-    wide = df.agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"_m{i}").alias("median"), F.col(f"_n{i}").alias("n_missing"))
-        for i, c in enumerate(columns)
-    ])
-    return wide.select(F.inline(entries))
+    if approx:
+        meds = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).cast("double").alias(c)
+                        for c in columns])
+    else:
+        meds = exact_medians(df, columns)
+    missing = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in columns])
+    entries_m = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("median")) for c in columns])
+    entries_n = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("n_missing")) for c in columns])
+    return meds.select(F.inline(entries_m)).join(missing.select(F.inline(entries_n)), "feature")
 
 
 def impute_median(
@@ -116,17 +149,17 @@ def impute_median(
 ) -> DataFrame:
     """Fill nulls of each column with its median, fitted on ``fit_on`` (default ``df`` itself).
 
-    The medians are one aggregate, embedded as a single scalar subquery, so the data is not
-    joined to anything.  Filled columns become double.
+    The medians are one small aggregate whose single row is embedded in the plan as
+    literals, so the data is not joined to anything.  Filled columns become double.
     """
     source = fit_on if fit_on is not None else df
-
-    def med(c: str) -> Column:
-        v = F.col(c).cast("double")
-        return F.percentile_approx(v, 0.5, accuracy) if approx else F.median(v)
-
-    m = source.agg(F.struct(*[med(c).cast("double").alias(c) for c in columns]).alias("m")).scalar()
-    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), m[c]) for c in columns})
+    if approx:
+        meds = source.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).cast("double").alias(c)
+                            for c in columns])
+    else:
+        meds = exact_medians(source, columns)
+    m = meds.first()
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(m[c]).cast("double")) for c in columns})
 
 
 def cap_rows(df: DataFrame, n: int, order_by: Sequence[str], bucket_value: Column | None = None,

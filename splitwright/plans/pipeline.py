@@ -187,10 +187,19 @@ def _class_distribution(spark: SparkSession, root: str, info: X.ExportInfo, labe
     label is never gathered into one group.
     """
     val = X.read_export(spark, root, info).where(F.col("split") == "val")
+    if not isinstance(label_type, T.StringType):
+        # A cheap sketch rules out clients with far more distinct labels than the limit
+        # (its error at these sizes is a few percent), so a continuous label is never
+        # grouped value by value; the exact count then decides for the rest.
+        sketch = val.groupBy("num_clients", "client_id").agg(
+            F.approx_count_distinct(info.label, 0.01).alias("_approx"))
+        maybe = sketch.where(F.col("_approx") < 2 * limit).select("num_clients", "client_id")
+        val = val.join(F.broadcast(maybe), ["num_clients", "client_id"], "left_semi")
     counts = val.groupBy("num_clients", "client_id", F.col(info.label).cast("string").alias("_label")).agg(
         F.count(F.lit(1)).alias("_n"))
     text_label = isinstance(label_type, T.StringType)
-    distinct = counts.groupBy("num_clients", "client_id").agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct = counts.where(F.col("_label").isNotNull()).groupBy("num_clients", "client_id").agg(
+        F.count(F.lit(1)).alias("_distinct"))
     small = distinct if text_label else distinct.where(F.col("_distinct") < limit)
     picked = counts.join(small.select("num_clients", "client_id"), ["num_clients", "client_id"], "left_semi")
     return picked.where(F.col("_label").isNotNull()).groupBy("num_clients", "client_id").agg(

@@ -37,3 +37,27 @@ def test_percent_tie_rounds_up(spark):
     # 1/800 = 0.125 % exactly: half up gives 0.13
     df = spark.createDataFrame([(1, 800)], "n long, t long")
     assert df.select(percent(F.col("n"), F.col("t"))).first()[0] == 0.13
+
+
+def test_exact_medians_match_brute_force(spark):
+    import random
+    import statistics
+
+    from splitwright.operators.prepare import exact_medians, median_table
+
+    rng = random.Random(3)
+    cols = {
+        "even": [1.0, 2.0, 3.0, 10.0],
+        "odd": [5.0, None, 1.0, 3.0],
+        "empty": [None, None, None, None],
+        "ties": [2.0, 2.0, 2.0, 7.0],
+    }
+    df = spark.createDataFrame(list(zip(*cols.values())), ", ".join(f"{c} double" for c in cols))
+    got = exact_medians(df, list(cols)).first().asDict()
+    assert got == {"even": 2.5, "odd": 3.0, "empty": None, "ties": 2.0}
+    values = [rng.randint(0, 50) for _ in range(5001)] + [None] * 7
+    big = spark.createDataFrame([(v,) for v in values], "x int")
+    want = statistics.median([v for v in values if v is not None])
+    assert exact_medians(big, ["x"], accuracy=100).first()["x"] == want
+    table = {r["feature"]: (r["median"], r["n_missing"]) for r in median_table(big, ["x"]).collect()}
+    assert table == {"x": (want, 7)}
