@@ -83,7 +83,7 @@ def power_split_assignment(spark: SparkSession, tables: str) -> DataFrame:
 def flow_stratified_holdout(spark: SparkSession, tables: str, seed: int = 42) -> DataFrame:
     """Two-way 80/20 stratified split of the flows; every non-null class is kept."""
     flows = ds.flow_records_prepared(spark, tables).select("flow_id", "attack_type")
-    return stratified_holdout(flows, "attack_type", ["flow_id"], seed=seed)
+    return stratified_holdout(flows, "attack_type", ["flow_id"], seed=seed).select("flow_id", "attack_type", "side")
 
 
 def glyph_stratified_kfold(spark: SparkSession, tables: str, k: int = K, seed: int = 42) -> DataFrame:
