@@ -132,6 +132,25 @@ WITH ed AS (
 SELECT dataset, label, n, n / sum(n) OVER (PARTITION BY dataset) AS share FROM counts
 """
 
+_STATS = {
+    "heartrate": ("mean", "std", "min", "max", "count"),
+    "resprate": ("mean", "std", "min", "max"),
+    "o2sat": ("mean", "std", "min", "max"),
+    "sbp": ("mean", "std", "min", "max"),
+    "dbp": ("mean", "std", "min", "max"),
+    "temperature": ("mean", "std"),
+    "pain": ("mean", "max"),
+}
+_SQL_STAT = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max", "count": "count"}
+
+# Per-stay statistics of the parsed vital signs.  Means and deviations depend on summation
+# order, so compare them after rounding.
+STAY_VITAL_STATS_SQL = (
+    "WITH v AS (" + VITALS_NUMERIC_SQL + ") SELECT stay_id, "
+    + ", ".join(f"{_SQL_STAT[s]}({m}) AS {m}_{s}" for m, stats in _STATS.items() for s in stats)
+    + " FROM v WHERE stay_id IS NOT NULL GROUP BY stay_id"
+)
+
 # Job name -> statement, for the jobs that have one.
 REFERENCE_SQL = {
     "vitals_numeric": VITALS_NUMERIC_SQL,
