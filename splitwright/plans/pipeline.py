@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 from splitwright.functions.percent import percent
 from splitwright.operators.audit import audit_export
 from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, cv_all_iterations, cv_iteration, source_fold
+from splitwright.plans.jobs import dataset_info as jobs_dataset_info
 from splitwright.plans.specs import DATASETS, DatasetSpec, assigned
 from splitwright.sources import export as X
 from splitwright.sources.file_tree import fold_file_listing, write_fold_files
-from splitwright.sources.storage import fingerprint, run_dir, shared_dir
+from splitwright.sources.storage import ensure_checkpoint_dir, fingerprint, run_dir, shared_dir
 from splitwright.sources.tables import table_path
 
 K = 10
@@ -368,3 +369,57 @@ def power_reference_layout_export(spark: SparkSession, tables: str, root: str |
                      client_counts=info.client_counts, k=info.k)
     columns = [c for c in rows.columns if c not in X.PARTITIONS and c != "reading_id"]
     return fold_file_listing(spark, target, spec.name, columns)
+
+
+def _sorted_by(array, field: str):
+    """An array of structs sorted by one integer field (the structs hold maps, so they have no order of their own)."""
+    return F.array_sort(array, lambda a, b: F.signum(a[field] - b[field]).cast("int"))
+
+
+def split_report(spark: SparkSession, tables: str, root: str | None = None, generated_at: str | None = None,
+                 base_path: str | None = None) -> DataFrame:
+    """The whole export report, nested: one row per dataset with its description, and per
+    configuration its summary and its clients.
+
+    Built from the flat client report with ``collect_list`` over groups bounded by the
+    number of clients and configurations; ``generated_at`` (ISO text) is passed in so a
+    report can be reproduced, and defaults to the current time.
+    """
+    root = ensure_exports(spark, tables, root)
+    ensure_checkpoint_dir(spark)
+    # One row per client: stored once, so the nesting below does not re-plan every scan.
+    clients = export_client_report(spark, tables, root).checkpoint(eager=True)
+    configs = config_report(clients)
+    client_struct = F.struct("client_id", "fold_sizes", "train_total", "val_rows", "test_rows", "features",
+                             "class_distribution")
+    per_config = clients.groupBy("dataset", "num_clients").agg(
+        _sorted_by(F.collect_list(client_struct), "client_id").alias("clients"))
+    summary = F.struct("train_rows", "val_rows", "test_rows", "total_rows", "features", "num_folds", "avg_fold_size",
+                       "train_percent", "val_percent", "test_percent", "class_distribution")
+    nested = configs.select("dataset", "num_clients", summary.alias("summary")).join(
+        per_config, ["dataset", "num_clients"], "left")
+    per_dataset = nested.groupBy("dataset").agg(_sorted_by(F.collect_list(
+        F.struct("num_clients", "summary", "clients")), "num_clients").alias("configurations"))
+    names = [i.dataset for i in X.discover(spark, root)]
+    info = jobs_dataset_info(spark, tables, names)
+    stamp = F.lit(generated_at).cast("timestamp") if generated_at else F.current_timestamp()
+    out = per_dataset.join(info, "dataset", "left")
+    return out.select(
+        "dataset",
+        F.struct("full_name", "target", "task_type", "domain", "description").alias("info"),
+        "configurations",
+        F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ss").alias("generated_at"),
+        F.lit(base_path or root).alias("base_path"),
+    )
+
+
+def write_report_json(report: DataFrame, path: str) -> None:
+    """Write a report as UTF-8 JSON lines, one dataset per line (fails if ``path`` exists)."""
+    report.coalesce(1).write.mode("errorifexists").json(path)
+
+
+def export_report_json(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Write the nested export report as JSON and return one JSON document per dataset."""
+    report = split_report(spark, tables, root)
+    write_report_json(report, run_dir(spark, "reports"))
+    return report.select("dataset", F.to_json(F.struct(*[F.col(c) for c in report.columns])).alias("report_json"))

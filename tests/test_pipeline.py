@@ -141,3 +141,21 @@ def test_fold_file_tree_has_every_file(spark, tiny, root):
         per_client[r["file_path"].split("/")[1] + r["file_path"].split("/")[2]] += r["rows"]
     info = X.committed(spark, root, "household_power")
     assert set(per_client.values()) == {info.total_rows}
+
+
+def test_nested_report_and_json(spark, tiny, root):
+    import json
+
+    report = pipeline.split_report(spark, tiny, root, generated_at="2024-01-02 03:04:05")
+    rows = {r["dataset"]: r for r in report.collect()}
+    assert set(rows) == set(DATASETS)
+    flows = rows["net_flows"]
+    assert [c["num_clients"] for c in flows["configurations"]] == [2, 3, 4, 5]
+    assert [len(c["clients"]) for c in flows["configurations"]] == [2, 3, 4, 5]
+    assert flows["generated_at"] == "2024-01-02T03:04:05"
+    assert rows["ed_visits"]["info"]["full_name"] is None and rows["ed_visits"]["info"]["domain"] == {}
+    assert rows["glyphs"]["info"]["domain"]
+    docs = pipeline.export_report_json(spark, tiny, root).collect()
+    parsed = {d["dataset"]: json.loads(d["report_json"]) for d in docs}
+    assert parsed["net_flows"]["configurations"][0]["summary"]["total_rows"] == \
+        flows["configurations"][0]["summary"]["total_rows"]
