@@ -151,6 +151,29 @@ STAY_VITAL_STATS_SQL = (
     + " FROM v WHERE stay_id IS NOT NULL GROUP BY stay_id"
 )
 
+_STAY_NUMERIC = [f"{m}_{s}" for m, stats in _STATS.items() for s in stats] + [
+    "acuity", "gender_encoded", "transport_ambulance"]
+
+# Labelled per-stay rows before median filling and the row cap.
+STAY_FEATURE_ROWS_SQL = (
+    "WITH st AS (" + STAY_VITAL_STATS_SQL + ")"
+    " SELECT st.*, t.acuity,"
+    " CAST(coalesce(s.gender = 'M', false) AS INTEGER) AS gender_encoded,"
+    " CAST(coalesce(s.arrival_transport = 'AMBULANCE', false) AS INTEGER) AS transport_ambulance"
+    " FROM ed_stays s JOIN st ON st.stay_id = s.stay_id LEFT JOIN ed_triage t ON t.stay_id = s.stay_id"
+    " WHERE s.disposition IN ('ADMITTED', 'HOME')"
+)
+
+# Exact median (mean of the two middle values) and null count of every numeric feature.
+STAY_FEATURE_MEDIANS_SQL = (
+    "WITH rows AS (" + STAY_FEATURE_ROWS_SQL + ") "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, CAST(quantile_cont(CAST({c} AS DOUBLE), 0.5) AS DOUBLE) AS median, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS n_missing FROM rows"
+        for c in _STAY_NUMERIC
+    )
+)
+
 # Job name -> statement, for the jobs that have one.
 REFERENCE_SQL = {
     "vitals_numeric": VITALS_NUMERIC_SQL,

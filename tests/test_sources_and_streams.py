@@ -71,3 +71,30 @@ def test_stay_vital_stats_match_sql(spark, odd, small):
             g = got_by[w[0]]
             for a, b in zip(g, w):
                 assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (g, w)
+
+
+def test_stay_feature_medians_match_sql_and_approx_meets_rank_bound(spark, odd, small):
+    from splitwright.plans.reference_sql import STAY_FEATURE_MEDIANS_SQL, STAY_FEATURE_ROWS_SQL
+
+    for tables in (odd, small):
+        got = {r["feature"]: (r["median"], r["n_missing"]) for r in jobs.stay_feature_medians(spark, tables).collect()}
+        con = duck(tables, ["ed_vitals", "ed_stays", "ed_triage"])
+        want = {f: (m, n) for f, m, n in con.execute(STAY_FEATURE_MEDIANS_SQL).fetchall()}
+        assert set(got) == set(want)
+        for f, (m, n) in want.items():
+            assert got[f][1] == n, f
+            assert (m is None and got[f][0] is None) or math.isclose(got[f][0], m, rel_tol=1e-9), (f, got[f], m)
+        approx = {r["feature"]: r["median"] for r in jobs.stay_feature_medians_approx(spark, tables).collect()}
+        for f, (m, _) in want.items():
+            if m is None:
+                assert approx[f] is None
+                continue
+            values = sorted(v for (v,) in con.execute(
+                f"WITH rows AS ({STAY_FEATURE_ROWS_SQL}) SELECT CAST({f} AS DOUBLE) FROM rows WHERE {f} IS NOT NULL"
+            ).fetchall())
+            n = len(values)
+            mid = (n + 1) / 2
+            ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, approx[f], rel_tol=1e-12, abs_tol=1e-12)]
+            assert ranks, f
+            slack = 0.001 * n
+            assert min(ranks) <= math.ceil(mid + slack) and max(ranks) >= math.floor(mid - slack), f
