@@ -13,7 +13,6 @@ that the splitting job receives: identity columns first, then features, then the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splitwright.operators.prepare import (
     cap_rows,

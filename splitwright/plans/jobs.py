@@ -8,21 +8,17 @@ the operators; none of them collects data rows to the driver.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitwright.functions.parsing import DECIMAL_TEXT_PATTERN, is_decimal_text
 from splitwright.operators import reports as R
-from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, rotation_start, source_fold
-from splitwright.operators.prepare import median_table
 from splitwright.operators.splits import class_counts as split_class_counts
 from splitwright.operators.splits import sequential_split, stratified_holdout, stratified_kfold
 from splitwright.plans import datasets as ds
 from splitwright.plans.specs import CLASSIFICATION_DATASETS, DATASETS, ED_VISITS, GLYPHS, HOUSEHOLD_POWER, NET_FLOWS
-from splitwright.plans.specs import DatasetSpec, assigned
-from splitwright.sources.tables import GLYPH_FEATURES, POWER_MEASURES, VITAL_MEASURES, read_table
+from splitwright.plans.specs import assigned
+from splitwright.sources.tables import GLYPH_FEATURES, VITAL_MEASURES, read_table
 
 K = 10
 

@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 
 from splitwright.functions.percent import percent
 from splitwright.operators.audit import audit_export
-from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, cv_all_iterations, cv_iteration, source_fold
+from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, cv_all_iterations, cv_iteration
 from splitwright.plans.jobs import dataset_info as jobs_dataset_info
-from splitwright.plans.specs import DATASETS, DatasetSpec, assigned
+from splitwright.plans.specs import DATASETS, DatasetSpec
 from splitwright.sources import export as X
 from splitwright.sources.file_tree import fold_file_listing, write_fold_files
 from splitwright.sources.storage import ensure_checkpoint_dir, fingerprint, run_dir, shared_dir

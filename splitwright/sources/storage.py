@@ -43,20 +43,21 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/splitwright/{purpose}/{new_run_id()}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop ``Path`` and ``FileSystem`` for ``path``, as configured for the session."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
 def list_files(spark: SparkSession, root: str, suffix: str = "") -> list[tuple[str, int]]:
     """Every file under ``root`` (recursively) ending in ``suffix``: ``(path, bytes)``."""
-    p, fs = _fs(spark, root)
+    p, fs = filesystem(spark, root)
     if not fs.exists(p):
         return []
     it = fs.listFiles(p, True)
@@ -71,7 +72,7 @@ def list_files(spark: SparkSession, root: str, suffix: str = "") -> list[tuple[s
 
 def list_dirs(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders directly under ``root`` (no recursion; empty if ``root`` is absent)."""
-    p, fs = _fs(spark, root)
+    p, fs = filesystem(spark, root)
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
@@ -80,7 +81,7 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file this run wrote to its final name (parent folders are created)."""
     jvm = spark.sparkContext._jvm
-    s, fs = _fs(spark, src)
+    s, fs = filesystem(spark, src)
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
@@ -89,7 +90,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file (fails if it exists)."""
-    p, fs = _fs(spark, path)
+    p, fs = filesystem(spark, path)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -99,7 +100,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text_file(spark: SparkSession, path: str) -> str:
     """Contents of a small text file such as a manifest or commit record."""
-    p, fs = _fs(spark, path)
+    p, fs = filesystem(spark, path)
     stream = fs.open(p)
     try:
         jvm = spark.sparkContext._jvm
@@ -116,7 +117,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """
     h = hashlib.sha256()
     for root in sorted(paths):
-        p, fs = _fs(spark, root)
+        p, fs = filesystem(spark, root)
         it = fs.listFiles(p, True)
         entries = []
         while it.hasNext():

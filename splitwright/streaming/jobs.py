@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from splitwright.operators.prepare import coerce_numeric, drop_missing, entity_stats, label_last
 from splitwright.plans.datasets import VITAL_STAT_COLUMNS, VITAL_STATS
-from splitwright.sources.storage import _fs, list_files, new_run_id, path_exists, read_text_file, run_dir
+from splitwright.sources.storage import filesystem, list_files, new_run_id, path_exists, read_text_file, run_dir
 from splitwright.sources.storage import write_text_file
 from splitwright.sources.tables import POWER_MEASURES, RAW_SCHEMAS, VITAL_MEASURES, table_path
 
@@ -35,7 +35,7 @@ def read_table_stream(spark: SparkSession, tables: str, name: str, max_files_per
     exact glob, since a stream source takes a folder or a pattern.
     """
     path = table_path(tables, name)
-    p, fs = _fs(spark, path)
+    p, fs = filesystem(spark, path)
     source = path if fs.exists(p) and fs.getFileStatus(p).isDirectory() else path[:-1] + "[" + path[-1] + "]"
     return (spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source))
