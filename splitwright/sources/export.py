@@ -84,24 +84,15 @@ def _local_fold_or_zero(fold_col: str, k: int):
     return F.coalesce(lf, F.lit(0)).cast("int")
 
 
-def expected_counts(assigned: DataFrame, client_counts: Sequence[int], k: int) -> DataFrame:
-    """Rows of every export folder, including empty folds: ``num_clients, client_id, split, local_fold, rows``.
-
-    Only the (split, fold) count table of the assignment is spread over the folder grid,
-    which follows from the client counts and k alone.
-    """
-    spark = assigned.sparkSession
-    counts = assigned.groupBy("split", "fold").agg(F.count(F.lit(1)).alias("rows"))
+def folder_grid(client_counts: Sequence[int], k: int) -> list[tuple[int, int, str, int, int | None]]:
+    """Every export folder ``(num_clients, client_id, split, local_fold, source_fold)``; follows from the settings alone."""
     grid = []
     for n in client_counts:
         for c in range(1, n + 1):
             start = ((c - 1) * (k // n)) % k
             grid += [(n, c, "train", lf, (start + lf - 1) % k + 1) for lf in range(1, k + 1)]
             grid += [(n, c, "val", 0, None), (n, c, "test", 0, None)]
-    folders = spark.createDataFrame(grid, "num_clients int, client_id int, split string, local_fold int, fold int")
-    joined = folders.join(counts, (folders.split == counts.split) & folders.fold.eqNullSafe(counts.fold), "left")
-    return joined.select(folders.num_clients, folders.client_id, folders.split, folders.local_fold,
-                         F.coalesce(counts.rows, F.lit(0)).cast("long").alias("rows"))
+    return grid
 
 
 def write_export(
@@ -116,15 +107,20 @@ def write_export(
     client_counts: Sequence[int] = DEFAULT_CLIENT_COUNTS,
     k: int = 10,
     commit: bool = True,
+    rows_per_file: int = 2_000_000,
 ) -> ExportInfo:
     """Write one dataset's client export as a new version and commit it.
 
     ``assigned`` holds the prepared columns plus ``split`` and ``fold``.  It is checkpointed
-    to the shared folder first, so the rank is computed once for both the manifest counts
-    and the write, and a lost executor does not send the job back to the raw tables.
-    Before the rows are multiplied per client they are rebalanced by (split, fold): each
-    write task then holds few source folds and writes a few large files per client
-    instead of one small file for every folder, while adaptive execution splits hot folds.
+    to the shared folder first, so the rank is computed once for both the counts and the
+    write, and a lost executor does not send the job back to the raw tables.
+
+    The (split, fold) counts (at most k + 2 rows) size the write: a source fold of n rows is
+    spread over ``ceil(n / rows_per_file)`` sub-partitions by a hash of the row, and the rows
+    are repartitioned once on (split, fold, sub-partition) before they are copied per
+    client.  Each write task then holds one slice of one source fold and writes one file per
+    client, so file sizes and task sizes stay bounded however large or skewed a fold is,
+    with or without adaptive execution.
     """
     spark = assigned.sparkSession
     ensure_checkpoint_dir(spark)
@@ -133,20 +129,29 @@ def write_export(
     version = new_run_id()
     target = version_dir(root, dataset, version)
 
-    expected = expected_counts(stable, client_counts, k)
-    totals = {r["split"]: int(r["rows"]) for r in
-              stable.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
-
-    copies = client_sweep(stable.hint("rebalance", "split", "fold"), client_counts, k, keep_fold=True)
+    counts = {(r["split"], r["fold"]): int(r["rows"]) for r in
+              stable.groupBy("split", "fold").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    slices = {sf: max(1, -(-n // rows_per_file)) for sf, n in counts.items()}
+    n_slices = F.lit(1)
+    for (split, fold), m in slices.items():
+        if m > 1:
+            same = (F.col("split") == split) & (F.col("fold").eqNullSafe(F.lit(fold)))
+            n_slices = F.when(same, F.lit(m)).otherwise(n_slices)
+    piece = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data_cols]), n_slices)
+    spread = stable.repartition(max(1, sum(slices.values())), "split", "fold", piece)
+
+    copies = client_sweep(spread, client_counts, k, keep_fold=True)
     copies = copies.withColumn("local_fold", _local_fold_or_zero("fold", k))
     copies.select(*PARTITIONS, *data_cols).write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(target)
 
-    manifest = [r.asDict() for r in expected.collect()]
+    manifest = [{"num_clients": n, "client_id": c, "split": split, "local_fold": lf,
+                 "rows": counts.get((split, fold), 0)} for n, c, split, lf, fold in folder_grid(client_counts, k)]
     write_text_file(spark, f"{target}/{MANIFEST}", json.dumps(manifest))
+    totals = {s: sum(n for (split, _), n in counts.items() if split == s) for s in ("train", "val", "test")}
     info = ExportInfo(
         dataset=dataset, version=version, task_type=task_type, label=label, key=tuple(key),
         features=tuple(features), k=k, client_counts=tuple(client_counts), fingerprint=fingerprint,
-        train_rows=totals.get("train", 0), val_rows=totals.get("val", 0), test_rows=totals.get("test", 0),
+        train_rows=totals["train"], val_rows=totals["val"], test_rows=totals["test"],
     )
     if commit:
         write_text_file(spark, f"{dataset_dir(root, dataset)}/{COMMITS}/{version}.json", info.to_json())
