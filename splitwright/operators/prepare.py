@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 
 from splitwright.functions.parsing import nan_to_null, parse_decimal
 from splitwright.operators.ranking import (
-    BUCKET,
     BUCKET_OFFSET,
     DEFAULT_RANGE_BUCKETS,
-    bucket_offsets,
+    DEFAULT_TASK_ROWS,
+    ORDER_KEYS,
+    ordered_buckets,
     rank_with_offsets,
-    with_range_bucket,
 )
 
 _STAT_FUNCTIONS = {
@@ -163,15 +163,14 @@ def impute_median(
 
 
 def cap_rows(df: DataFrame, n: int, order_by: Sequence[str], bucket_value: Column | None = None,
-             buckets: int = DEFAULT_RANGE_BUCKETS) -> DataFrame:
+             buckets: int = DEFAULT_RANGE_BUCKETS, task_rows: int = DEFAULT_TASK_ROWS) -> DataFrame:
     """Keep the first ``n`` rows in ``order_by`` order, without a single-task sort.
 
-    Rows are counted per range bucket of the leading order value; buckets that start at or
-    after rank ``n`` are dropped by the offsets join, so only the rows that can survive the
-    cap are ranked.
+    Rows are counted per order-consistent range bucket of the leading order value; buckets
+    that start at or after rank ``n`` are dropped by the offsets join, so only the rows that
+    can survive the cap are ranked.
     """
-    value = bucket_value if bucket_value is not None else F.col(order_by[0])
-    d = with_range_bucket(df, value, buckets)
-    offsets = bucket_offsets(d, ()).where(F.col(BUCKET_OFFSET) < n)
-    ranked = rank_with_offsets(d, offsets, (), list(order_by), "_cap_rank").drop(BUCKET)
+    keyed, offsets, _ = ordered_buckets(df, order_by, bucket_value, buckets, task_rows)
+    offsets = offsets.where(F.col(BUCKET_OFFSET) < n)
+    ranked = rank_with_offsets(keyed, offsets, (), list(order_by), "_cap_rank", ORDER_KEYS).drop(*ORDER_KEYS)
     return ranked.where(F.col("_cap_rank") < n).drop("_cap_rank")

@@ -36,11 +36,13 @@ from splitwright.operators.ranking import (
     BUCKET_ROWS,
     DEFAULT_BUCKET_BITS,
     DEFAULT_RANGE_BUCKETS,
+    DEFAULT_TASK_ROWS,
     DIGEST,
+    ORDER_KEYS,
     bucket_offsets,
+    ordered_buckets,
     rank_with_offsets,
     with_digest_bucket,
-    with_range_bucket,
 )
 
 SPLIT = "split"
@@ -206,6 +208,7 @@ def sequential_split(
     k: int = 10,
     buckets: int = DEFAULT_RANGE_BUCKETS,
     rank_col: str | None = None,
+    task_rows: int = DEFAULT_TASK_ROWS,
 ) -> DataFrame:
     """Add ``split`` and ``fold`` by position in ``order_by`` order (blocked, not shuffled).
 
@@ -215,12 +218,9 @@ def sequential_split(
     order (default: the first order column).
     """
     tr, va = as_ratio(train), as_ratio(val)
-    value = bucket_value if bucket_value is not None else F.col(order_by[0])
-    d = with_range_bucket(df, value, buckets)
-    offsets = bucket_offsets(d, ())
-    offsets = offsets.withColumn("_n", F.sum(BUCKET_ROWS).over(Window.partitionBy()))
-    ranked = rank_with_offsets(d, offsets, (), list(order_by), _RANK).drop(BUCKET)
-    n = F.col("_n")
+    keyed, offsets, total = ordered_buckets(df, order_by, bucket_value, buckets, task_rows)
+    ranked = rank_with_offsets(keyed, offsets, (), list(order_by), _RANK, ORDER_KEYS).drop(*ORDER_KEYS)
+    n = F.lit(total).cast("long")
     train_n = _floor_ratio(n, tr)
     val_n = _floor_ratio(n, va)
     size = _idiv(train_n, F.lit(k))
@@ -233,4 +233,4 @@ def sequential_split(
     out = ranked.withColumn(SPLIT, split).withColumn(FOLD, fold)
     if rank_col:
         out = out.withColumnRenamed(_RANK, rank_col)
-    return out.drop(_RANK, "_n")
+    return out.drop(_RANK)

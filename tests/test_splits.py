@@ -94,6 +94,61 @@ def test_ordered_rank_is_global_position(spark):
     assert all(r["rank"] == r["v"] for r in out)
 
 
+def skewed_instants(spark):
+    """A third of the rows share one instant, a dense cluster sits in one range bucket,
+    the rest is spread thin, and two rows have no instant."""
+    hot = spark.range(0, 1200).select(F.lit(500).cast("long").alias("t"), (F.col("id") * 7 + 3).alias("rid"))
+    dense = spark.range(0, 900).select((F.lit(10_000) + F.col("id") % 30).alias("t"), (F.col("id") + 50_000).alias("rid"))
+    thin = spark.range(0, 1500).select((F.col("id") * 997 % 1_000_000).alias("t"), (F.col("id") + 90_000).alias("rid"))
+    none = spark.createDataFrame([(None, 1), (None, 2)], "t long, rid long")
+    return hot.unionByName(dense).unionByName(thin).unionByName(none)
+
+
+def test_ordered_rank_splits_hot_instants_and_keeps_exact_positions(spark):
+    df = skewed_instants(spark)
+    plain = df.where("t is not null").withColumn("want", F.row_number().over(Window.orderBy("t", "rid")) - 1)
+    for task_rows in (50, 2_000_000):
+        ranked = ordered_rank(df, ["t", "rid"], buckets=64, task_rows=task_rows)
+        assert ranked.count() == 3600
+        joined = ranked.join(plain, ["t", "rid"])
+        assert joined.count() == 3600
+        assert joined.where(F.col("rank") != F.col("want")).count() == 0
+
+
+def test_ordered_rank_hot_path_spreads_a_shared_instant(spark):
+    from splitwright.operators.ranking import ORDER_KEYS, ordered_buckets
+
+    keyed, offsets, total = ordered_buckets(skewed_instants(spark), ["t", "rid"], buckets=64, task_rows=50)
+    assert total == 3600
+    assert offsets.agg(F.sum("_bucket_rows")).first()[0] == 3600
+    # limit = max(50, 3600 / 64) = 57, so the 1200 rows of one instant form 22 pieces.
+    shared = keyed.where("t = 500").groupBy(*ORDER_KEYS).count().collect()
+    assert len(shared) == 22 and max(r["count"] for r in shared) <= 2 * 57
+    assert keyed.where("t is null").where(F.col("_rank_bucket").isNotNull()).count() == 0
+
+    # In a narrow range every value gets its own key, so a cluster of distinct values splits.
+    narrow = spark.range(0, 2000).select((F.col("id") % 40).alias("t"), F.col("id").alias("rid"))
+    keyed, _, _ = ordered_buckets(narrow, ["t", "rid"], buckets=16, task_rows=100)
+    # limit = max(100, 2000 / 16) = 125; ranges of three values (150 rows) are cut per value.
+    assert keyed.groupBy(*ORDER_KEYS).count().agg(F.max("count")).first()[0] <= 125
+
+
+def test_sequential_split_with_hot_instant_matches_plain_order(spark):
+    df = skewed_instants(spark).where("t is not null")
+    out = sequential_split(df, ["t", "rid"], k=10, task_rows=50, rank_col="r").collect()
+    by_pos = sorted(out, key=lambda r: (r["t"], r["rid"]))
+    assert [r["r"] for r in by_pos] == list(range(3600))
+    assert Counter(r["split"] for r in out) == {"train": 2880, "val": 360, "test": 360}
+
+
+def test_ordered_rank_single_column_hot_ties(spark):
+    df = spark.range(0, 600).select(F.when(F.col("id") < 400, 7).otherwise(F.col("id")).cast("long").alias("v"),
+                                    F.col("id").alias("payload"))
+    ranked = ordered_rank(df, ["v"], buckets=8, task_rows=40).collect()
+    assert sorted(r["rank"] for r in ranked) == list(range(600))
+    assert {r["rank"] for r in ranked if r["v"] == 7} == set(range(400))
+
+
 @pytest.mark.parametrize("n,sizes", [(109, (87, 10, 12)), (100, (80, 10, 10)), (5, (4, 0, 1)), (0, (0, 0, 0))])
 def test_sequential_split_sizes(spark, n, sizes):
     df = spark.range(0, n).withColumnRenamed("id", "pos")
