@@ -137,7 +137,12 @@ def stay_feature_medians(spark: SparkSession, tables: str, approx: bool = False)
 
 
 def ed_stay_features(spark: SparkSession, tables: str, approx: bool = False, cap: int = STAY_ROW_CAP) -> DataFrame:
-    """Labelled per-stay feature table: medians fill the nulls, then the first ``cap`` rows by ``stay_id`` stay."""
+    """Labelled per-stay feature table: medians fill the nulls, then the first ``cap`` rows by ``stay_id`` stay.
+
+    The result (one row per kept stay and triage row, far smaller than the vitals it is
+    built from) is stored once, so the split, export and audit read it instead of each
+    re-running the joins, the fill and the cap.
+    """
     unfilled = stable(stay_features_unfilled(spark, tables))
     filled = impute_median(unfilled, STAY_FILLED, approx=approx)
-    return cap_rows(filled, cap, ["stay_id"])
+    return stable(cap_rows(filled, cap, ["stay_id"]))
