@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from splitwright.functions.parsing import DECIMAL_TEXT_PATTERN, is_decimal_text
 from splitwright.operators import reports as R
+from splitwright.operators.ordering import LAG, LATE, late_rows
 from splitwright.operators.splits import class_counts as split_class_counts
 from splitwright.operators.splits import sequential_split, stratified_holdout, stratified_kfold
 from splitwright.plans import datasets as ds
@@ -185,6 +187,25 @@ def power_dropped_readings(spark: SparkSession, tables: str) -> DataFrame:
     return dropped.select("reading_id", "meter_id", target.alias("raw_value"), reason.alias("reason"))
 
 
+def power_late_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Per meter, readings recorded earlier than a reading that precedes them in file order.
+
+    The file-order split assumes the file is in time order; a late line lands in a later
+    part than its recorded time says.  ``max_lag_seconds`` is how far back the latest such
+    line reaches; readings whose date or time does not parse are counted apart and never late.
+    """
+    _, seconds = reading_instant()
+    readings = ds.power_readings_prepared(spark, tables).select("meter_id", "reading_id", seconds.alias("_seconds"))
+    rows = late_rows(readings, "meter_id", "reading_id", "_seconds")
+    return rows.groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("_seconds").isNull()).cast("long").alias("unparsed_times"),
+        F.count_if(F.col(LATE)).cast("long").alias("late_readings"),
+        F.max(LAG).alias("max_lag_seconds"),
+        F.min(F.when(F.col(LATE), F.col("reading_id"))).alias("first_late_reading_id"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Per-stay table reports
 # ---------------------------------------------------------------------------------------
@@ -225,6 +246,36 @@ def ed_join_losses(spark: SparkSession, tables: str, cap: int = ds.STAY_ROW_CAP)
                       F.least("labelled_rows", F.lit(cap).cast("long")).alias("final_rows"))
 
 
+def ed_duplicate_triage(spark: SparkSession, tables: str) -> DataFrame:
+    """Stays with two or more triage rows, and which triage columns disagree between them.
+
+    Each such stay gives one per-stay feature row per triage row.  A column differs when its
+    rows hold more than one value, a missing value (null or NaN) counting as one value.  Only
+    partial aggregates (count, min, max) are used, so a stay with very many rows is combined
+    map-side before it moves.
+    """
+    triage = read_table(spark, tables, "ed_triage").where(F.col("stay_id").isNotNull())
+    compared = [c for c in triage.columns if c != "stay_id"]
+    floating = {f.name for f in triage.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    # Floating NaN is a missing value here, as everywhere else in the per-stay table.
+    triage = triage.select("stay_id", *[F.nanvl(c, F.lit(None)).alias(c) if c in floating else F.col(c)
+                                        for c in compared])
+    per_stay = triage.groupBy("stay_id").agg(
+        F.count(F.lit(1)).alias("triage_rows"),
+        *[F.count(c).alias(f"_n_{c}") for c in compared],
+        *[F.min(c).alias(f"_lo_{c}") for c in compared],
+        *[F.max(c).alias(f"_hi_{c}") for c in compared],
+    ).where(F.col("triage_rows") >= 2)
+
+    def differs(c: str):
+        n = F.col(f"_n_{c}")
+        return (F.col(f"_lo_{c}") != F.col(f"_hi_{c}")) | ((n > 0) & (n < F.col("triage_rows")))
+
+    names = F.filter(F.array(*[F.when(differs(c), F.lit(c)) for c in compared]), lambda x: x.isNotNull())
+    return per_stay.select("stay_id", "triage_rows", names.alias("differing_columns"),
+                           F.size(names).alias("differing_count"))
+
+
 def ed_split_label_balance(spark: SparkSession, tables: str) -> DataFrame:
     """Admitted (1) and home (0) rows within each split of the per-stay table."""
     rows = ed_split_assignment(spark, tables)

@@ -163,6 +163,31 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def export_file_sizes(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Data files, bytes and rows per dataset, configuration and client of the current exports.
+
+    Sizes come from Spark's per-file ``_metadata`` columns of the export scan; the scan
+    needs no data column, so it reads only Parquet footers and row counts, and no file
+    listing passes through the driver.
+    """
+    root = ensure_exports(spark, tables, root)
+    frames = []
+    for info in X.discover(spark, root):
+        target = X.version_dir(root, info.dataset, info.version)
+        scan = spark.read.option("basePath", target).parquet(target)
+        per_file = scan.groupBy(
+            F.col("num_clients").cast("int").alias("num_clients"), F.col("client_id").cast("int").alias("client_id"),
+            F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"),
+        ).agg(F.count(F.lit(1)).alias("rows"))
+        per_client = per_file.groupBy("num_clients", "client_id").agg(
+            F.count(F.lit(1)).cast("long").alias("files"),
+            F.sum("file_size").cast("long").alias("bytes"),
+            F.sum("rows").cast("long").alias("rows"),
+        )
+        frames.append(per_client.select(F.lit(info.dataset).alias("dataset"), "*"))
+    return _union(frames)
+
+
 # ---------------------------------------------------------------------------------------
 # Reading the export back
 # ---------------------------------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,20 @@ def test_nested_report_and_json(spark, tiny, root):
     parsed = {d["dataset"]: json.loads(d["report_json"]) for d in docs}
     assert parsed["net_flows"]["configurations"][0]["summary"]["total_rows"] == \
         flows["configurations"][0]["summary"]["total_rows"]
+
+
+def test_export_file_sizes_match_the_files_on_disk(spark, tiny, root):
+    got = {(r["dataset"], r["num_clients"], r["client_id"]): (r["files"], r["bytes"], r["rows"])
+           for r in pipeline.export_file_sizes(spark, tiny, root).collect()}
+    want = {}
+    for info in X.discover(spark, root):
+        base = Path(X.version_dir(root, info.dataset, info.version).removeprefix("file:"))
+        for f in base.rglob("*.parquet"):
+            parts = dict(p.split("=", 1) for p in f.relative_to(base).parts[:-1])
+            key = (info.dataset, int(parts["num_clients"]), int(parts["client_id"]))
+            n, b = want.get(key, (0, 0))
+            want[key] = (n + 1, b + f.stat().st_size)
+    assert {k: v[:2] for k, v in got.items()} == want
+    counts = {(r["dataset"], r["num_clients"], r["client_id"]): r["rows"]
+              for r in pipeline.client_row_counts(spark, root).collect()}
+    assert {k: v[2] for k, v in got.items()} == counts
