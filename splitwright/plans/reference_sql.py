@@ -175,7 +175,48 @@ STAY_FEATURE_MEDIANS_SQL = (
 )
 
 # Job name -> statement, for the jobs that have one.
+POWER_LATE_READINGS_SQL = f"""
+WITH readings AS (
+    SELECT meter_id, reading_id,
+           epoch(try_strptime(date || ' ' || time, '%d/%m/%Y %H:%M:%S'))::BIGINT AS s
+    FROM power_readings WHERE {_number('global_active_power')} IS NOT NULL
+), prior AS (
+    SELECT *, max(s) OVER (PARTITION BY meter_id ORDER BY reading_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+    FROM readings
+), lagged AS (
+    SELECT *, CASE WHEN s < p THEN p - s END AS lag FROM prior
+)
+SELECT meter_id, count(*) AS readings, count(*) FILTER (WHERE s IS NULL) AS unparsed_times,
+       count(lag) AS late_readings, max(lag) AS max_lag_seconds,
+       min(reading_id) FILTER (WHERE lag IS NOT NULL) AS first_late_reading_id
+FROM lagged GROUP BY meter_id
+"""
+
+# Triage columns compared between the rows of one stay, in table order; True marks a
+# floating column whose NaN counts as missing.
+_TRIAGE_COMPARED = (("subject_id", False), ("temperature", True), ("heartrate", True), ("resprate", True),
+                    ("o2sat", True), ("sbp", True), ("dbp", True), ("pain", False), ("acuity", True),
+                    ("chiefcomplaint", False))
+
+
+def _triage_value(c: str, floating: bool) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if floating else c
+
+
+ED_DUPLICATE_TRIAGE_SQL = (
+    "WITH t AS (SELECT stay_id, "
+    + ", ".join(f"{_triage_value(c, f)} AS {c}" for c, f in _TRIAGE_COMPARED)
+    + " FROM ed_triage WHERE stay_id IS NOT NULL), d AS (SELECT stay_id, count(*) AS triage_rows, list_filter(["
+    + ", ".join(f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+                for c, _ in _TRIAGE_COMPARED)
+    + "], lambda x: x IS NOT NULL) AS differing_columns FROM t GROUP BY stay_id HAVING count(*) >= 2) "
+    "SELECT stay_id, triage_rows, differing_columns, len(differing_columns) AS differing_count FROM d"
+)
+
 REFERENCE_SQL = {
+    "power_late_readings": POWER_LATE_READINGS_SQL,
+    "ed_duplicate_triage": ED_DUPLICATE_TRIAGE_SQL,
     "vitals_numeric": VITALS_NUMERIC_SQL,
     "stay_indicators": STAY_INDICATORS_SQL,
     "stay_binary_label": STAY_BINARY_LABEL_SQL,
