@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitwright.llm import exact_dedup, sharding, substring_dedup
+from splitwright.llm import exact_dedup, language, packing, pieces, quality, sharding, substring_dedup
+from splitwright.sources.storage import ensure_checkpoint_dir
 from splitwright.sources.tables import read_table
 
 
@@ -34,3 +36,42 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Words of each document covered by passages that an earlier document has."""
     docs = load(spark, tables, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def held_out() -> Column:
+    """A fifth of the documents, by a checksum of the identifier; no model learns from their labels."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that aren't held out."""
+    ensure_checkpoint_dir(spark)
+    measured = quality.document_statistics(load(spark, tables, "documents"), ["doc_id"]).checkpoint()
+    labels = load(spark, tables, "labels").where(F.col("quality").isNotNull() & ~held_out()).select("doc_id", "quality")
+    model = quality.fit_quality(measured.join(labels, "doc_id"))
+    scored = quality.score_quality(measured, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones that aren't held out."""
+    docs = load(spark, tables, "documents")
+    model = language.fit_languages(docs.where(~held_out()))
+    return language.predict_language(docs, model, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_file(name: str) -> bytes:
+    """A vocabulary file from the folder that ``TOKENIZER_DIR`` names; executors get it with the task."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as hashes."""
+    found = pieces.encode_and_decode(load(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"), ["doc_id"])
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as word-level ids in sequences of 4096, each ended by id 2."""
+    return packing.pack_documents(load(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json").decode(), end_id=2)
