@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitwright.llm import exact_dedup, language, packing, pieces, quality, sharding, substring_dedup
+from splitwright.llm import exact_dedup, language, near_dedup, packing, pieces, quality, sharding, substring_dedup
 from splitwright.sources.storage import ensure_checkpoint_dir
 from splitwright.sources.tables import read_table
 
@@ -75,3 +75,8 @@ def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as word-level ids in sequences of 4096, each ended by id 2."""
     return packing.pack_documents(load(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json").decode(), end_id=2)
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their sequences of three words."""
+    return near_dedup.near_duplicates(load(spark, tables, "documents"), shingle=3, percent=85)
