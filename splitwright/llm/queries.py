@@ -8,16 +8,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitwright.llm import exact_dedup, language, near_dedup, packing, pieces, quality, sharding, substring_dedup
+from splitwright.llm import exact_dedup, language, licences, near_dedup, packing, pieces, quality, sharding, substring_dedup, top_products
 from splitwright.sources.storage import ensure_checkpoint_dir
 from splitwright.sources.tables import read_table
 
 
-def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table of the folder; from here on, Python workers find this package beside its copy on their machine."""
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers find this package where it lies on the driver, if it isn't installed."""
     home, env = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
     if home not in env.get("PYTHONPATH", "").split(":"):
         env["PYTHONPATH"] = ":".join(filter(None, [home, env.get("PYTHONPATH")]))
+
+
+def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    share_package(spark)
     return read_table(spark, tables, name)
 
 
@@ -80,3 +84,13 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85% of their sequences of three words."""
     return near_dedup.near_duplicates(load(spark, tables, "documents"), shingle=3, percent=85)
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usual licence notice in the documents, with its place."""
+    return licences.find_licences(load(spark, tables, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others."""
+    return top_products.top_products(load(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)

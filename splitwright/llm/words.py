@@ -69,8 +69,8 @@ class Words:
         return mix(total), np.arange(size) + n <= last
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of ``texts``; null has none.  ``lower`` takes A-Z as a-z."""
+def words_of(texts: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE) -> Words:
+    """The words of ``texts``; null has none.  ``lower`` takes A-Z as a-z; ``apart`` marks the bytes between words."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, at, data = texts.buffers()
     at = np.frombuffer(at, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -78,7 +78,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     at = at - at[0]
     n = len(data)
     word = np.zeros(n + 2, bool)
-    word[1:-1] = ~_SPACE[data]
+    word[1:-1] = ~apart[data]
     fresh = np.zeros(n + 1, bool)
     fresh[at] = True
     start = np.flatnonzero(word[1:-1] & (~word[:-2] | fresh[:-1]))
