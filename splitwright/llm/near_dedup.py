@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     # First one pair for each document, then a few for each component, then all that could still connect any.
     sure = F.struct(F.least("like", F.lit((1 + percent / 100) / 2)), -F.col("a"))
     chosen = pairs.groupBy("b").agg(F.max_by("a", sure).alias("a"))
-    links = _linked(chosen.select("a", "b"), texts, shingle, percent).checkpoint()
+    links = _linked(chosen.select("a", "b"), texts, shingle, percent)
     for few in (4, None):
         found = components(links)
         label = lambda c: found.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}"))
@@ -166,7 +166,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         if few:
             place = F.row_number().over(Window.partitionBy(F.greatest("of_a", "of_b")).orderBy(F.desc("like"), "a", "b"))
             open_pairs = open_pairs.withColumn("place", place).where(F.col("place") <= few)
-        links = links.unionByName(_linked(open_pairs.select("a", "b"), texts, shingle, percent)).checkpoint()
+        known = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        links = known.unionByName(_linked(open_pairs.select("a", "b"), texts, shingle, percent))
     found = components(links)
     sets = nodes.select("same", "id").join(found, F.col("id") == F.col("node"), "left").select("same", F.coalesce("component", "id").alias("component"))
     placed = signed.select("id", "n", F.when(F.col("n") > 0, F.col("same")).alias("same")).join(sets, "same", "left")
