@@ -39,10 +39,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         raise ValueError("keep is 'smallest' or 'largest'")
     best = F.min if keep == "smallest" else F.max
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"),
+                       (F.coalesce(F.octet_length(text_col), F.lit(0)) + 16).cast("long").alias("size"))
     # The hash comes before the text in the order: equal texts still meet, and few long comparisons are needed.
-    rows = rows.select("id", "text", F.substring("text", 1, PREFIX).alias("head"), F.xxhash64("text").alias("hash"),
-                       (F.octet_length("text") + 16).cast("long").alias("size"))
+    rows = rows.select("id", "text", F.substring("text", 1, PREFIX).alias("head"), F.xxhash64("text").alias("hash"), "size")
     key = ["head", "hash", "id"]
     cuts, _, _ = splitters(rows, key, "size", range_count(docs))
     ranged = rows.select("id", "text", "head", "hash", range_of(rows, key, cuts).alias("range"))

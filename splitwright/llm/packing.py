@@ -37,12 +37,31 @@ class _Ids(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__({"": b""})
         self.tokenizer = tokenizer
+        names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+        self.last = np.array([n.endswith("</w>") for n in names])  # tokens that end a word
+
+    @staticmethod
+    def parts(word: str) -> tuple[str, str]:
+        """The letters of a word as the tokenizer reads them, in lower case, and a mark after them.
+
+        The first is empty if the word is anything else.
+        """
+        mark = word[-1] if len(word) > 1 and word[-1] in ".,!?|" else ""
+        letters = word[:-1] if mark else word
+        return (letters.lower(), mark) if letters.isalpha() and "Σ" not in letters else ("", "")
+
+    def learn(self, words: set[str]) -> None:
+        """Ids of many new words at once: as one text, cut after the tokens that end a word."""
+        new = sorted({self.parts(w)[0] for w in words if w not in self}.difference(self))
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids if new else [], "<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(new):  # else each word is looked up on its own
+            self.update(zip(new, (ids[a:b].tobytes() for a, b in zip([0, *ends.tolist()], ends.tolist()))))
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 2 and word[-1] in ".,!?|" and word[:-1].isalpha():
-            found = self[word[:-1]] + self[word[-1]]
-        elif word[:1].isupper() and word.isalpha() and (lower := word.lower()) != word and "Σ" not in word:
-            found = self[lower]  # the tokenizer reads lower case
+        letters, mark = self.parts(word)
+        if letters and letters + mark != word or letters and mark:
+            found = self[letters] + (self[mark] if mark else b"")
         else:
             found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = found
@@ -70,8 +89,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, i
                 if len(_ids[tokenizer]) > REMEMBERED:
                     _ids[tokenizer] = _Ids(_ids[tokenizer].tokenizer)
                 known, found = _ids[tokenizer], []
-                for k, text in enumerate(one_array(part["text"]).to_pylist()):
-                    ids = b"".join(map(known.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
+                words = [(t or "").replace("\n", " ").split(" ") for t in one_array(part["text"]).to_pylist()]
+                known.learn(set().union(*words))
+                for k, own in enumerate(words):
+                    ids = b"".join(map(known.__getitem__, own)) + end
                     found += [(k, at // 4, len(p := ids[at : at + size]) // 4, zlib.crc32(p), len(ids) // 4) for at in range(0, len(ids), size)]
                 of, *values = zip(*found)
                 yield pa.record_batch([part["row"].take(pa.array(of)), *[pa.array(v, pa.int64()) for v in values]], ["row", "start", "length", "ids_crc32", "doc_tokens"])

@@ -23,13 +23,14 @@ def splitters(df: DataFrame, key: list[str], size: str, ranges: int) -> tuple[li
     """Quantile boundaries of ``key`` weighted by ``size``, with the row count and total size.
 
     A row is drawn with a probability in proportion to its size (at most 1), by a hash of
-    its key, so that the draw is the same when a lost task runs again.
+    the last column of its key, the identifier.  So the draw is the same when a lost task
+    runs again, and keys are only made for rows that are drawn.
     """
     rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
     if not rows or ranges < 2:
         return [], rows, total
     chance = F.lit(float(ranges * KEYS_PER_RANGE)) * F.col(size) / F.lit(float(max(total, 1)))
-    draw = F.pmod(F.xxhash64(*key, F.lit("draw")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64(key[-1], F.lit("draw")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # A row heavier than one draw stands for several, so that it gets the ranges its size asks for.
     picked = df.where(draw < chance).select(*key, F.greatest(F.lit(1.0), chance).alias("_weight"))
     sample = sorted((tuple(r) for r in picked.collect()), key=lambda r: tuple((x is not None, x) for x in r[:-1]))
