@@ -91,9 +91,10 @@ def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000
     1. ``percentile_approx`` at ``0.5 -/+ 3 / accuracy`` gives two values ``lo`` and ``hi``
        whose ranks are guaranteed to lie below and above the middle rank (its rank error
        is at most ``n / accuracy``), along with the count ``n``;
-    2. rows below ``lo`` are counted, and only the values in ``[lo, hi]`` (about
-       ``8 n / accuracy`` of them) are gathered and sorted; the middle one or two are read
-       off at their rank within that window.
+    2. rows below ``lo`` and at ``lo`` are counted, and only the values strictly between
+       the two (at most about ``8 n / accuracy``, however many rows tie at either bound) are
+       gathered and sorted; the middle one or two are read off at their rank.  If both
+       bounds are equal, that value is the median and nothing is gathered.
 
     The two bounds per column are scalars embedded in the second pass as literals.
 
@@ -105,17 +106,22 @@ def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000
     second = []
     for i, c in enumerate(columns):
         lo, hi = bounds[c] if bounds[c] else (None, None)
-        inside = (cast[c] >= F.lit(lo)) & (cast[c] <= F.lit(hi)) if lo is not None else F.lit(False)
+        inside = (cast[c] > F.lit(lo)) & (cast[c] < F.lit(hi)) if lo is not None and lo < hi else F.lit(False)
         second += [F.count(cast[c]).alias(f"_n{i}"),
                    (F.count_if(cast[c] < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"_below{i}"),
+                   (F.count_if(cast[c] == F.lit(lo)) if lo is not None else F.lit(0)).alias(f"_at{i}"),
                    F.array_sort(F.collect_list(F.when(inside, cast[c]))).alias(f"_w{i}")]
     window = df.agg(*second)
     out = []
     for i, c in enumerate(columns):
-        n, below, w = F.col(f"_n{i}"), F.col(f"_below{i}"), F.col(f"_w{i}")
-        k1 = F.call_function("div", n - 1, F.lit(2)) - below + 1
-        k2 = F.call_function("div", n, F.lit(2)) - below + 1
-        value = (F.element_at(w, k1.cast("int")) + F.element_at(w, k2.cast("int"))) / 2
+        n, below, at, w = F.col(f"_n{i}"), F.col(f"_below{i}"), F.col(f"_at{i}"), F.col(f"_w{i}")
+        lo, hi = (F.lit(v).cast("double") for v in (bounds[c] or (None, None)))
+
+        def ranked(rank: Column) -> Column:
+            k = (rank - below - at).cast("int")
+            return F.when(k < 0, lo).otherwise(F.coalesce(F.get(w, k), hi))
+
+        value = (ranked(F.call_function("div", n - 1, F.lit(2))) + ranked(F.call_function("div", n, F.lit(2)))) / 2
         out.append(F.when(n > 0, value).cast("double").alias(c))
     return window.select(*out)
 

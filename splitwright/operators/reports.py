@@ -23,9 +23,9 @@ def label_text(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
-def grouped_counts(df: DataFrame, by: Sequence[str | Column]) -> DataFrame:
-    """Rows per group: ``*by, n``."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+def row_count(df: DataFrame) -> Column:
+    """Number of rows of a group; tables that are counted already have it in a column ``n``."""
+    return F.sum("n") if "n" in df.columns else F.count(F.lit(1))
 
 
 def with_share(counts: DataFrame, within: Sequence[str], n: str = "n", share: str = "share") -> DataFrame:
@@ -62,7 +62,7 @@ def split_size_table(assigned: DataFrame, split: str = "split") -> DataFrame:
     """Rows and percentage of each of train, val and test, also when a split is empty."""
     spark = assigned.sparkSession
     names = spark.createDataFrame([(s, i) for i, s in enumerate(SPLITS)], "split string, _order int")
-    counts = assigned.groupBy(F.col(split).alias("split")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = assigned.groupBy(F.col(split).alias("split")).agg(row_count(assigned).alias("rows"))
     out = names.join(counts, "split", "left").withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
     out = out.withColumn("_total", F.sum("rows").over(Window.partitionBy()))
     return out.select("split", "rows", percent("rows", "_total").alias("percent"), "_order")
@@ -73,7 +73,7 @@ def fold_size_table(assigned: DataFrame, k: int = 10, fold: str = "fold") -> Dat
     spark = assigned.sparkSession
     folds = spark.range(1, k + 1).select(F.col("id").cast("int").alias("fold"))
     counts = assigned.where(F.col(fold).isNotNull()).groupBy(F.col(fold).cast("int").alias("fold")).agg(
-        F.count(F.lit(1)).alias("rows"))
+        row_count(assigned).alias("rows"))
     per_fold = folds.join(counts, "fold", "left").select("fold", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
     total = per_fold.agg(F.lit(None).cast("int").alias("fold"), F.sum("rows").cast("long").alias("rows"))
     return per_fold.unionByName(total)
@@ -83,7 +83,7 @@ def fold_class_table(assigned: DataFrame, label: str, k: int = 10, fold: str = "
     """Per fold 1..k and every label with training rows: ``n`` (0 included) and its share of the fold."""
     train = assigned.where(F.col(fold).isNotNull())
     counts = train.groupBy(F.col(fold).cast("int").alias("fold"), label_text(label).alias("label")).agg(
-        F.count(F.lit(1)).alias("n"))
+        row_count(assigned).alias("n"))
     labels = counts.select("label").distinct()
     grid = labels.select(F.explode(F.sequence(F.lit(1), F.lit(k)).cast("array<int>")).alias("fold"), "label")
     full = grid.join(counts, ["fold", "label"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))

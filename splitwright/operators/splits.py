@@ -199,6 +199,32 @@ def stratified_kfold(df: DataFrame, label: str, key: Sequence[str], k: int = 10,
     return ranked.withColumn(FOLD, fold).drop(_RANK, "fold_offset")
 
 
+def stratified_split_counts(df: DataFrame, label: str, k: int = 10, min_count: int = 10) -> DataFrame:
+    """Rows of each class in each part of :func:`stratified_split`: ``label, split, fold, n`` (n above 0).
+
+    They follow from the class counts alone, so no row is ranked or moved.
+    """
+    quotas = stratified_quotas(class_counts(df, label), label, min_count=min_count)
+    place = F.explode(F.sequence(F.lit(1), F.lit(k))).alias("fold")
+    extra = F.pmod(F.col("fold") - 1 - F.col("fold_offset"), F.lit(k)) < F.col("train_n") % k
+    train = quotas.select("*", place).select(label, F.lit("train").alias(SPLIT), F.col("fold").cast("int").alias(FOLD),
+                                             (_idiv(F.col("train_n"), F.lit(k)) + extra.cast("int")).alias("n"))
+    held = F.array(*[F.struct(F.lit(s).alias(SPLIT), F.lit(None).cast("int").alias(FOLD), F.col(f"{s}_n").alias("n")) for s in ("val", "test")])
+    return train.unionByName(quotas.select(label, F.inline(held))).where("n > 0")
+
+
+def sequential_split_counts(df: DataFrame, train: float | Fraction = 0.8, val: float | Fraction = 0.1, k: int = 10) -> DataFrame:
+    """Rows of each part of :func:`sequential_split`: ``split, fold, n`` (n above 0), from the row count alone."""
+    total = df.agg(F.count(F.lit(1)).alias("total"))
+    sized = total.withColumns({"train_n": _floor_ratio(F.col("total"), as_ratio(train)), "val_n": _floor_ratio(F.col("total"), as_ratio(val))})
+    size = _idiv(F.col("train_n"), F.lit(k))
+    fold = lambda i: size if i < k else F.col("train_n") - size * (k - 1)
+    held = {"val": F.col("val_n"), "test": F.col("total") - F.col("train_n") - F.col("val_n")}
+    parts = [("train", i, fold(i)) for i in range(1, k + 1)] + [(s, None, n) for s, n in held.items()]
+    return sized.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias(SPLIT), F.lit(i).cast("int").alias(FOLD), n.cast("long").alias("n")) for s, i, n in parts]))).where("n > 0")
+
+
 def sequential_split(
     df: DataFrame,
     order_by: Sequence[str],

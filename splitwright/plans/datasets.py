@@ -44,6 +44,7 @@ VITAL_STAT_COLUMNS = tuple(f"{m}_{s}" for m, stats in VITAL_STATS.items() for s
 STAY_INDICATORS = {"gender_encoded": ("gender", "M"), "transport_ambulance": ("arrival_transport", "AMBULANCE")}
 STAY_LABELS = ("ADMITTED", "HOME")
 STAY_POSITIVE = "ADMITTED"
+# Size of the published per-stay table.  Only the jobs that promise that table pass it as a cap.
 STAY_ROW_CAP = 100_000
 # Columns whose nulls are filled by medians: every statistic that can be null, and acuity.
 STAY_FILLED = tuple(c for c in VITAL_STAT_COLUMNS if not c.endswith("_count")) + ("acuity",)
@@ -131,13 +132,20 @@ def stay_features_unfilled(spark: SparkSession, tables: str) -> DataFrame:
     return labelled.select("stay_id", *VITAL_STAT_COLUMNS, "acuity", *STAY_INDICATORS, "disposition")
 
 
+def stay_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """The label of every row of the per-stay table, without building its features."""
+    return stay_features_unfilled(spark, tables).select("disposition")
+
+
 def stay_feature_medians(spark: SparkSession, tables: str, approx: bool = False) -> DataFrame:
     """Median and null count of each numeric feature of the labelled per-stay rows (before the cap)."""
     return median_table(stay_features_unfilled(spark, tables), STAY_NUMERIC, approx=approx)
 
 
-def ed_stay_features(spark: SparkSession, tables: str, approx: bool = False, cap: int = STAY_ROW_CAP) -> DataFrame:
-    """Labelled per-stay feature table: medians fill the nulls, then the first ``cap`` rows by ``stay_id`` stay.
+def ed_stay_features(spark: SparkSession, tables: str, approx: bool = False, cap: int | None = None) -> DataFrame:
+    """Labelled per-stay feature table, with medians in place of nulls.
+
+    With a ``cap``, only the first ``cap`` rows by ``stay_id`` stay; medians are of all rows.
 
     The result (one row per kept stay and triage row, far smaller than the vitals it is
     built from) is stored once, so the split, export and audit read it instead of each
@@ -145,4 +153,4 @@ def ed_stay_features(spark: SparkSession, tables: str, approx: bool = False, cap
     """
     unfilled = stable(stay_features_unfilled(spark, tables))
     filled = impute_median(unfilled, STAY_FILLED, approx=approx)
-    return stable(cap_rows(filled, cap, ["stay_id"]))
+    return stable(filled if cap is None else cap_rows(filled, cap, ["stay_id"]))

@@ -36,7 +36,6 @@ stay_vital_stats = ds.stay_vital_stats
 stay_triage_acuity = ds.stay_triage_acuity
 stay_indicators = ds.stay_indicators
 stay_binary_label = ds.stay_binary_label
-ed_stay_features = ds.ed_stay_features
 
 
 def stay_feature_medians(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,7 +45,17 @@ def stay_feature_medians(spark: SparkSession, tables: str) -> DataFrame:
 
 def stay_feature_medians_approx(spark: SparkSession, tables: str) -> DataFrame:
     """As :func:`stay_feature_medians` with ``percentile_approx`` (rank error at most n / 10000)."""
-    return ds.stay_feature_medians(spark, tables, approx=True)
+    return ds.stay_feature_medians(spark, tables, approx=True, cap=ds.STAY_ROW_CAP)
+
+
+def ed_stay_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The published per-stay table: at most its first 100,000 rows by ``stay_id``."""
+    return ds.ed_stay_features(spark, tables, cap=ds.STAY_ROW_CAP)
+
+
+def ed_stay_features_all(spark: SparkSession, tables: str) -> DataFrame:
+    """The per-stay feature table with every labelled stay, however many there are."""
+    return ds.ed_stay_features(spark, tables)
 
 
 def ed_stay_features_approx_fill(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,10 +117,15 @@ def reading_instant(date: str = "date", time: str = "time"):
 
 
 def power_time_ordered_split(spark: SparkSession, tables: str, k: int = K) -> DataFrame:
-    """Split and blocked folds of the readings ranked by recorded instant, ties by ``reading_id``."""
+    """Split and blocked folds of the readings ranked by recorded instant, ties by ``reading_id``.
+
+    Readings whose date and time form no instant come after all others, by ``reading_id``.
+    """
     ts, seconds = reading_instant()
     readings = ds.power_readings_prepared(spark, tables).select("reading_id", ts.alias("reading_at"),
                                                                  seconds.alias("_seconds"))
+    latest = readings.agg(F.max("_seconds")).first()[0] or 0
+    readings = readings.withColumn("_seconds", F.coalesce("_seconds", F.lit(latest + 1)))
     out = sequential_split(readings, ["_seconds", "reading_id"], bucket_value=F.col("_seconds"), k=k)
     return out.select("reading_id", "reading_at", "split", "fold")
 
@@ -126,7 +140,7 @@ def _power_assigned_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def power_fold_sizes(spark: SparkSession, tables: str, k: int = K) -> DataFrame:
     """Training rows per blocked fold (0 when empty) and their total."""
-    return R.fold_size_table(power_split_assignment(spark, tables), k)
+    return R.fold_size_table(HOUSEHOLD_POWER.counts(spark, tables, k), k)
 
 
 def power_fold_ranges(spark: SparkSession, tables: str, k: int = K) -> DataFrame:
@@ -181,12 +195,27 @@ def power_dropped_readings(spark: SparkSession, tables: str) -> DataFrame:
     dropped = raw.where(~is_decimal_text(target))
     reason = (
         F.when(target == "?", F.lit("unrecorded"))
-        .when(target.isNull() | (F.trim(target) == ""), F.lit("empty"))
+        .when(target.isNull() | (target.rlike(r"^\s*$")), F.lit("empty"))
         .otherwise(F.lit("unparsable"))
     )
     return dropped.select("reading_id", "meter_id", target.alias("raw_value"), reason.alias("reason"))
 
 
+def power_late_split_moves(spark: SparkSession, tables: str) -> DataFrame:
+    """Per part of the file-order split, late readings whose recorded time belongs in an earlier part."""
+    _, seconds = reading_instant()
+    readings = ds.power_readings_prepared(spark, tables).select("meter_id", "reading_id", seconds.alias("_seconds"))
+    late = late_rows(readings, "meter_id", "reading_id", "_seconds").select("reading_id", LATE)
+    by_time = power_time_ordered_split(spark, tables).select("reading_id", F.col("split").alias("_time_split"))
+    rows = power_split_assignment(spark, tables).join(by_time, "reading_id").join(late, "reading_id")
+    order = lambda c: F.array_position(F.lit(list(R.SPLITS)), F.col(c))
+    counts = rows.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LATE)).alias("late_rows"),
+        F.count_if(F.col(LATE) & (order("_time_split") < order("split"))).alias("moved_rows"))
+    names = spark.createDataFrame([(s,) for s in R.SPLITS], "split string")
+    return names.join(counts, "split", "left").select("split", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "late_rows", "moved_rows")])
+
+
 def power_late_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Per meter, readings recorded earlier than a reading that precedes them in file order.
 
@@ -278,10 +307,9 @@ def ed_duplicate_triage(spark: SparkSession, tables: str) -> DataFrame:
 
 def ed_split_label_balance(spark: SparkSession, tables: str) -> DataFrame:
     """Admitted (1) and home (0) rows within each split of the per-stay table."""
-    rows = ed_split_assignment(spark, tables)
-    counts = rows.groupBy("split").agg(
-        F.count_if(F.col("disposition") == 1).cast("long").alias("admitted"),
-        F.count_if(F.col("disposition") == 0).cast("long").alias("home"),
+    counts = ED_VISITS.counts(spark, tables).groupBy("split").agg(
+        F.sum(F.when(F.col("label") == "1", F.col("n"))).alias("admitted"),
+        F.sum(F.when(F.col("label") == "0", F.col("n"))).alias("home"),
     )
     names = spark.createDataFrame([(s, i) for i, s in enumerate(R.SPLITS)], "split string, _order int")
     out = names.join(counts, "split", "left").withColumns({
@@ -297,17 +325,13 @@ def _labelled(spark: SparkSession, tables: str) -> list[tuple[str, DataFrame]]:
     """Each classification dataset's prepared rows with the label as text in column ``label``."""
     out = []
     for spec in CLASSIFICATION_DATASETS:
-        prepared = spec.prepare(spark, tables)
-        out.append((spec.name, prepared.select(R.label_text(spec.label).alias("label"))))
+        out.append((spec.name, spec.label_rows(spark, tables).select(R.label_text(spec.label).alias("label"))))
     return out
 
 
 def _assigned_labelled(spark: SparkSession, tables: str) -> list[tuple[str, DataFrame]]:
-    out = []
-    for spec in CLASSIFICATION_DATASETS:
-        rows = assigned(spark, tables, spec)
-        out.append((spec.name, rows.select(R.label_text(spec.label).alias("label"), "split", "fold")))
-    return out
+    """Each classification dataset's counts of label, split and fold."""
+    return [(spec.name, spec.counts(spark, tables)) for spec in CLASSIFICATION_DATASETS]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -344,10 +368,9 @@ def dataset_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, columns (features plus label), features and classes of each prepared dataset."""
     frames = []
     for spec in DATASETS.values():
-        prepared = spec.prepare(spark, tables)
-        columns = len([c for c in prepared.columns if c not in spec.key])
+        columns = len([c for c in spec.columns(spark, tables).names if c not in spec.key])
         classes = (F.count_distinct(spec.label) if spec.stratified else F.lit(None)).cast("long")
-        frames.append(prepared.agg(
+        frames.append(spec.label_rows(spark, tables).agg(
             F.lit(spec.name).alias("dataset"), F.count(F.lit(1)).alias("rows"),
             F.lit(columns).cast("int").alias("columns"), F.lit(columns - 1).cast("int").alias("features"),
             classes.alias("n_classes"),
@@ -362,7 +385,7 @@ def prepared_schemas(spark: SparkSession, tables: str) -> DataFrame:
     """
     rows = []
     for spec in DATASETS.values():
-        for pos, f in enumerate(spec.prepare(spark, tables).schema.fields, start=1):
+        for pos, f in enumerate(spec.columns(spark, tables).fields, start=1):
             role = "key" if f.name in spec.key else "label" if f.name == spec.label else "feature"
             rows.append((spec.name, pos, f.name, f.dataType.simpleString(), role))
     return spark.createDataFrame(rows, "dataset string, position int, column_name string, data_type string, role string")
@@ -381,7 +404,7 @@ def split_class_shares(spark: SparkSession, tables: str) -> DataFrame:
     """Class counts and shares within each split of every classification dataset."""
     frames = []
     for name, rows in _assigned_labelled(spark, tables):
-        counts = rows.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
+        counts = rows.groupBy("split", "label").agg(F.sum("n").alias("n"))
         frames.append(R.with_share(counts, ["split"]).select(F.lit(name).alias("dataset"), "split", "label", "n", "share"))
     return _union(frames)
 
@@ -390,7 +413,7 @@ def top_classes_per_split(spark: SparkSession, tables: str, k: int = 3) -> DataF
     """The ``k`` largest classes within each split of every classification dataset."""
     frames = []
     for name, rows in _assigned_labelled(spark, tables):
-        counts = R.with_share(rows.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n")), ["split"])
+        counts = R.with_share(rows.groupBy("split", "label").agg(F.sum("n").alias("n")), ["split"])
         top = R.top_k(counts, ["split"], "label", k)
         frames.append(top.select(F.lit(name).alias("dataset"), "split", "rank", "label", "n", "share"))
     return _union(frames)
@@ -416,7 +439,7 @@ def split_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and percentage per split of every dataset, empty splits included."""
     frames = []
     for spec in DATASETS.values():
-        sizes = R.split_size_table(assigned(spark, tables, spec))
+        sizes = R.split_size_table(spec.counts(spark, tables))
         frames.append(sizes.select(F.lit(spec.name).alias("dataset"), "split", "rows", "percent"))
     return _union(frames)
 

@@ -72,13 +72,14 @@ def _summary_row(spec: DatasetSpec, info: X.ExportInfo | None, error: str | None
 
 def run_datasets(spark: SparkSession, tables: str, root: str | None = None,
                  specs: Iterable[DatasetSpec] = tuple(DATASETS.values()), resume: bool = False,
-                 seed: int = SEED, k: int = K, client_counts: Sequence[int] = DEFAULT_CLIENT_COUNTS) -> DataFrame:
+                 seed: int = SEED, k: int = K, client_counts: Sequence[int] = DEFAULT_CLIENT_COUNTS,
+                 check_files: bool = True) -> DataFrame:
     """Export every dataset and return one summary row per dataset.
 
     A failing dataset is reported with status 'failed' and its error; the others go on.
     With ``resume``, a dataset whose committed export matches the current input and
-    settings is kept, and every other dataset (missing, partly written or stale) is
-    written again as a whole.
+    settings is kept, and every other dataset (missing, partly written, damaged or stale) is
+    written again as a whole.  ``check_files`` counts the rows of every folder for that.
     """
     root = root or export_root(spark, tables)
     out = []
@@ -86,18 +87,22 @@ def run_datasets(spark: SparkSession, tables: str, root: str | None = None,
         try:
             info = X.committed(spark, root, spec.name) if resume else None
             if not (resume and X.version_complete(spark, root, info, input_fingerprint(spark, tables, spec, seed),
-                                                  client_counts, k)):
+                                                  client_counts, k)
+                    and (not check_files or X.files_complete(spark, root, info))):
                 info = export_dataset(spark, tables, spec, root, seed, k, client_counts)
             out.append(_summary_row(spec, info, None))
         except Exception as e:  # one dataset's failure must not stop the others
-            out.append(_summary_row(spec, None, f"{type(e).__name__}: {e}"[:2000]))
+            out.append(_summary_row(spec, None, f"{type(e).__name__}: {e}"))
     return spark.createDataFrame(out, SUMMARY_SCHEMA)
 
 
 def ensure_exports(spark: SparkSession, tables: str, root: str | None = None) -> str:
-    """Make sure every dataset has a current export under ``root``; returns the root."""
+    """Make sure every dataset has a current export under ``root``; returns the root.
+
+    Files that went missing since are not replaced: reports show what is there.
+    """
     root = root or export_root(spark, tables)
-    failed = run_datasets(spark, tables, root, resume=True).where(F.col("status") != "ok").collect()
+    failed = run_datasets(spark, tables, root, resume=True, check_files=False).where(F.col("status") != "ok").collect()
     if failed:
         raise RuntimeError(f"export failed for {[r['dataset'] for r in failed]}: {failed[0]['error']}")
     return root
@@ -193,15 +198,16 @@ def export_file_sizes(spark: SparkSession, tables: str, root: str | None = None)
 # ---------------------------------------------------------------------------------------
 
 def folder_counts(spark: SparkSession, root: str, info: X.ExportInfo) -> DataFrame:
-    """Rows of every folder of one export: counted from the files, with manifest folders at 0.
+    """Rows of every folder of one export, counted from its files.
 
-    The count needs no data column, so the scan reads only Parquet row counts.
+    Empty folders have no file; the manifest tells them from missing ones, for clients that have any
+    file.  The count needs no data column, so the scan reads only Parquet row counts.
     """
     keys = list(X.PARTITIONS)
     data = X.read_export(spark, root, info).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    manifest = X.read_manifest(spark, root, info).select(*keys, F.lit(0).cast("long").alias("rows"))
-    both = data.unionByName(manifest)
-    return both.groupBy(*[F.col(c) for c in keys]).agg(F.sum("rows").cast("long").alias("rows"))
+    clients = data.select("num_clients", "client_id").distinct()
+    empty = X.read_manifest(spark, root, info).where("rows = 0").join(clients, ["num_clients", "client_id"], "left_semi")
+    return data.unionByName(empty.select(*keys, "rows"))
 
 
 def _class_distribution(spark: SparkSession, root: str, info: X.ExportInfo, label_type: T.DataType,
@@ -445,6 +451,7 @@ def write_report_json(report: DataFrame, path: str) -> None:
 
 def export_report_json(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Write the nested export report as JSON and return one JSON document per dataset."""
-    report = split_report(spark, tables, root)
+    now = spark.range(1).select(F.current_timestamp().cast("string")).first()[0]
+    report = split_report(spark, tables, root, generated_at=now)
     write_report_json(report, run_dir(spark, "reports"))
     return report.select("dataset", F.to_json(F.struct(*[F.col(c) for c in report.columns])).alias("report_json"))

@@ -10,8 +10,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from splitwright.operators.splits import sequential_split, stratified_split
+from splitwright.operators.splits import sequential_split, sequential_split_counts, stratified_split, stratified_split_counts
 from splitwright.plans import datasets as ds
 from splitwright.sources.tables import GLYPH_FEATURES
 
@@ -24,7 +26,9 @@ class DatasetSpec:
     """How one dataset is prepared and split.
 
     ``key`` columns identify a row and are carried but are not features (``key_unique``
-    says whether they identify it alone).  ``rank_key``
+    says whether they identify it alone).  ``labels`` gives the label column without the work
+    that features take, for reports that only count, and ``schema`` a lazy table with the prepared columns
+    (default for both: ``prepare``).  ``rank_key``
     feeds the seeded shuffle of a stratified split (defaults to ``key``); ``tie_break``
     orders rows that share it.  Time series are cut in ``order_by`` order instead.
     """
@@ -40,10 +44,14 @@ class DatasetSpec:
     order_by: tuple[str, ...] = ()
     min_count: int = 10
     key_unique: bool = True
+    labels: Callable[[SparkSession, str], DataFrame] | None = None
+    schema: Callable[[SparkSession, str], DataFrame] | None = None
 
     def identity(self, columns: list[str]) -> list[str]:
-        """Columns that tell rows apart: the key when it is unique, else every data column."""
-        return list(self.key) if self.key and self.key_unique else [c for c in columns if c not in ("split", "fold")]
+        """Columns that tell rows apart: the key, with the tie-break if it repeats, else every data column."""
+        if self.key:
+            return [*self.key, *(() if self.key_unique else self.tie_break)]
+        return [c for c in columns if c not in ("split", "fold")]
 
     @property
     def stratified(self) -> bool:
@@ -54,6 +62,23 @@ class DatasetSpec:
         skip = {*self.key, self.label, "split", "fold", "num_clients", "client_id", "local_fold"}
         return [c for c in columns if c not in skip]
 
+    def label_rows(self, spark: SparkSession, tables: str) -> DataFrame:
+        """The label of every prepared row."""
+        return (self.labels or self.prepare)(spark, tables).select(self.label)
+
+    def columns(self, spark: SparkSession, tables: str) -> T.StructType:
+        """The prepared table's columns, without building it."""
+        return (self.schema or self.prepare)(spark, tables).schema
+
+    def counts(self, spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+        """Rows of every part of the split, as ``label`` (text; null for time series), ``split``, ``fold`` and ``n``."""
+        rows = self.label_rows(spark, tables)
+        if self.stratified:
+            counted = stratified_split_counts(rows, self.label, k=k, min_count=self.min_count)
+        else:
+            counted = sequential_split_counts(rows, k=k).withColumn(self.label, F.lit(None))
+        return counted.select(F.col(self.label).cast("string").alias("label"), "split", "fold", "n")
+
     def assign(self, prepared: DataFrame, seed: int = 42, k: int = 10) -> DataFrame:
         """Prepared rows plus ``split`` and ``fold``; stratified datasets drop null labels and rare classes."""
         if self.stratified:
@@ -81,6 +106,7 @@ HOUSEHOLD_POWER = DatasetSpec(
 ED_VISITS = DatasetSpec(
     name="ed_visits", tables=("ed_stays", "ed_vitals", "ed_triage"), task_type=CLASSIFICATION, label="disposition",
     prepare=ds.ed_stay_features, key=("stay_id",), tie_break=("acuity",), key_unique=False,
+    labels=ds.stay_labels, schema=ds.stay_features_unfilled,
 )
 
 DATASETS: dict[str, DatasetSpec] = {s.name: s for s in (NET_FLOWS, GLYPHS, HOUSEHOLD_POWER, ED_VISITS)}

@@ -28,6 +28,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,6 +201,17 @@ def read_manifest(spark: SparkSession, root: str, info: ExportInfo) -> DataFrame
     return spark.createDataFrame(rows, "num_clients int, client_id int, split string, local_fold int, rows bigint")
 
 
+def files_complete(spark: SparkSession, root: str, info: ExportInfo) -> bool:
+    """Whether the files of an export still hold, folder by folder, the rows its manifest promises."""
+    keys = [F.col(c) for c in PARTITIONS]
+    try:
+        there = {tuple(r)[:-1]: r["n"] for r in read_export(spark, root, info).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
+    except AnalysisException:  # no data file is left
+        there = {}
+    wanted = {tuple(r)[:-1]: r["rows"] for r in read_manifest(spark, root, info).collect() if r["rows"]}
+    return there == wanted
+
+
 def version_complete(spark: SparkSession, root: str, info: ExportInfo | None, fingerprint: str,
                      client_counts: Sequence[int], k: int) -> bool:
     """Whether a committed export is current for the given input fingerprint and settings."""
