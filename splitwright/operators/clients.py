@@ -85,6 +85,19 @@ def cv_all_iterations(client_rows: DataFrame, k: int = 10, role_col: str = "role
     return out.withColumn(role_col, role)
 
 
+def forward_iterations(train_rows: DataFrame, k: int = 10, fold_col: str = "fold", role_col: str = "role") -> DataFrame:
+    """Time-ordered cross-validation: iteration i = 1..k-1 trains on folds 1 to i, stacked, and validates on fold i + 1.
+
+    ``train_rows`` have blocked folds 1..k; each row comes once for every iteration it takes part in.
+    """
+    if k < 2:
+        raise ValueError("forward cross-validation needs two folds or more")
+    fold = F.col(fold_col)
+    taken = F.sequence(F.greatest(fold - 1, F.lit(1)), F.lit(k - 1)).cast("array<int>")
+    out = train_rows.select(F.explode(taken).alias("iteration"), "*")
+    return out.withColumn(role_col, F.when(F.col("iteration") == fold - 1, F.lit("validate")).otherwise(F.lit("train")))
+
+
 def union_folds(client_rows: DataFrame, folds: Sequence[int]) -> DataFrame:
     """Stack the listed local folds of a client, keeping repeated rows."""
     return client_rows.where((F.col("split") == "train") & F.col("local_fold").isin(list(folds)))

@@ -173,6 +173,49 @@ def stratified_split(
     )
 
 
+def _round_ratio(n: Column, r: Fraction) -> Column:
+    return _idiv(n.cast(_DEC) * F.lit(2 * r.numerator).cast(_DEC) + F.lit(r.denominator).cast(_DEC), F.lit(2 * r.denominator))
+
+
+def grow_stratified_split(
+    kept: DataFrame,
+    rows: DataFrame,
+    label: str,
+    key: Sequence[str],
+    seed: int = 42,
+    holdout: float | Fraction = 0.2,
+    test_share: float | Fraction = 0.5,
+    min_count: int = 10,
+    k: int = 10,
+) -> DataFrame:
+    """``kept``, an earlier :func:`stratified_split`, with those of ``rows`` added that it doesn't hold yet.
+
+    No earlier row moves.  Within each class the new rows fill val and test up to their share of
+    all rows and train otherwise, and the folds with fewer rows come first, so fold sizes stay
+    within one of each other.  Classes that reach ``min_count`` rows only now are taken in whole.
+    Both tables have the same columns, ``kept`` also ``split`` and ``fold``.
+    """
+    test, val = as_ratio(holdout) * as_ratio(test_share), as_ratio(holdout) * (1 - as_ratio(test_share))
+    sizes = F.array(*[F.struct(F.count_if(F.col(FOLD) == i).alias("n"), F.lit(i).alias(FOLD)) for i in range(1, k + 1)])
+    before = kept.groupBy(label).agg(
+        F.count(F.lit(1)).alias("_had"), F.count_if(F.col(SPLIT) == "val").alias("_had_val"),
+        F.count_if(F.col(SPLIT) == "test").alias("_had_test"), F.array_sort(sizes)[FOLD].alias("_folds"))
+
+    def quotas(counts: DataFrame) -> DataFrame:
+        t = counts.join(before, label, "left").fillna(0, ["_had", "_had_val", "_had_test"])
+        t = t.withColumn("_all", F.col("n") + F.col("_had")).where(F.col("_all") >= min_count)
+        t = t.withColumn("_test", F.greatest(F.lit(0), F.least("n", _round_ratio(F.col("_all"), test) - F.col("_had_test"))))
+        t = t.withColumn("_val", F.greatest(F.lit(0), F.least(F.col("n") - F.col("_test"), _round_ratio(F.col("_all"), val) - F.col("_had_val"))))
+        folds = F.coalesce("_folds", F.array(*[F.lit(i) for i in range(1, k + 1)]))
+        return t.select(label, (F.col("n") - F.col("_test") - F.col("_val")).alias("_train"), "_val", folds.alias("_folds"))
+
+    new = _ranked_by_class(rows.join(kept.select(*key), list(key), "left_anti"), label, key, seed, DEFAULT_BUCKET_BITS, quotas)
+    r = F.col(_RANK)
+    split = F.when(r < F.col("_train"), F.lit("train")).when(r < F.col("_train") + F.col("_val"), F.lit("val")).otherwise(F.lit("test"))
+    fold = F.when(r < F.col("_train"), F.get("_folds", F.pmod(r, F.lit(k)).cast("int")))
+    return kept.unionByName(new.withColumn(SPLIT, split).withColumn(FOLD, fold).select(*rows.columns, SPLIT, FOLD))
+
+
 def stratified_holdout(
     df: DataFrame,
     label: str,

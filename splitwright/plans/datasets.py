@@ -91,10 +91,15 @@ def vitals_numeric(spark: SparkSession, tables: str) -> DataFrame:
     return coerce_numeric(vitals, VITAL_MEASURES)
 
 
+def vital_stats(vitals: DataFrame) -> DataFrame:
+    """Per stay: 25 statistics of its vital signs, parsed from text first, named ``<measure>_<stat>``."""
+    parsed = coerce_numeric(vitals.drop("rhythm"), VITAL_MEASURES)
+    return entity_stats(parsed, "stay_id", VITAL_STATS).select("stay_id", *VITAL_STAT_COLUMNS)
+
+
 def stay_vital_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Per stay: 25 statistics of its parsed vital signs, named ``<measure>_<stat>``."""
-    stats = entity_stats(vitals_numeric(spark, tables), "stay_id", VITAL_STATS)
-    return stats.select("stay_id", *VITAL_STAT_COLUMNS)
+    """The vital-sign statistics of every stay of ``ed_vitals``."""
+    return vital_stats(read_table(spark, tables, "ed_vitals"))
 
 
 def stay_indicators(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,19 +122,23 @@ def stay_triage_acuity(spark: SparkSession, tables: str) -> DataFrame:
     return with_vitals.join(triage, "stay_id", "left").select("stay_id", "subject_id", "acuity")
 
 
-def stay_features_unfilled(spark: SparkSession, tables: str) -> DataFrame:
-    """Labelled per-stay rows before median filling and the row cap.
+def labelled_stays(stays: DataFrame, vitals: DataFrame, triage: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled per-stay rows before median filling, from the three source tables; ``keep`` columns of the stays come first.
 
     Stays join their vital statistics (inner: stays without vitals drop), then their triage
     rows (left: a stay with two triage rows gives two rows), then get their indicators and
     binary label.  The label filter is written last but Catalyst pushes it into the stays scan.
     """
-    stays = read_table(spark, tables, "ed_stays").select("stay_id", "gender", "arrival_transport", "disposition")
-    triage = read_table(spark, tables, "ed_triage").select("stay_id", "acuity")
-    joined = stays.join(stay_vital_stats(spark, tables), "stay_id", "inner").join(triage, "stay_id", "left")
+    stays = stays.select(*keep, "stay_id", "gender", "arrival_transport", "disposition")
+    joined = stays.join(vital_stats(vitals), "stay_id", "inner").join(triage.select("stay_id", "acuity"), "stay_id", "left")
     labelled = binarize_label(filter_labels(encode_indicators(joined, STAY_INDICATORS), "disposition", STAY_LABELS),
                               "disposition", STAY_POSITIVE)
-    return labelled.select("stay_id", *VITAL_STAT_COLUMNS, "acuity", *STAY_INDICATORS, "disposition")
+    return labelled.select(*keep, "stay_id", *VITAL_STAT_COLUMNS, "acuity", *STAY_INDICATORS, "disposition")
+
+
+def stay_features_unfilled(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`labelled_stays` of a folder of tables."""
+    return labelled_stays(*[read_table(spark, tables, t) for t in ("ed_stays", "ed_vitals", "ed_triage")], keep=keep)
 
 
 def stay_labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,8 +151,8 @@ def stay_feature_medians(spark: SparkSession, tables: str, approx: bool = False)
     return median_table(stay_features_unfilled(spark, tables), STAY_NUMERIC, approx=approx)
 
 
-def ed_stay_features(spark: SparkSession, tables: str, approx: bool = False, cap: int | None = None) -> DataFrame:
-    """Labelled per-stay feature table, with medians in place of nulls.
+def filled_stays(labelled: DataFrame, approx: bool = False, cap: int | None = None) -> DataFrame:
+    """:func:`labelled_stays` with medians in place of nulls.
 
     With a ``cap``, only the first ``cap`` rows by ``stay_id`` stay; medians are of all rows.
 
@@ -151,6 +160,10 @@ def ed_stay_features(spark: SparkSession, tables: str, approx: bool = False, cap
     built from) is stored once, so the split, export and audit read it instead of each
     re-running the joins, the fill and the cap.
     """
-    unfilled = stable(stay_features_unfilled(spark, tables))
-    filled = impute_median(unfilled, STAY_FILLED, approx=approx)
+    filled = impute_median(stable(labelled), STAY_FILLED, approx=approx)
     return stable(filled if cap is None else cap_rows(filled, cap, ["stay_id"]))
+
+
+def ed_stay_features(spark: SparkSession, tables: str, approx: bool = False, cap: int | None = None) -> DataFrame:
+    """The labelled per-stay feature table of a folder of tables."""
+    return filled_stays(stay_features_unfilled(spark, tables), approx, cap)

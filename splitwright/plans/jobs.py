@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from splitwright.functions.parsing import DECIMAL_TEXT_PATTERN, is_decimal_text
 from splitwright.operators import reports as R
+from splitwright.operators.clients import forward_iterations
 from splitwright.operators.ordering import LAG, LATE, late_rows
 from splitwright.operators.splits import class_counts as split_class_counts
 from splitwright.operators.splits import sequential_split, stratified_holdout, stratified_kfold
@@ -121,13 +122,24 @@ def power_time_ordered_split(spark: SparkSession, tables: str, k: int = K) -> Da
 
     Readings whose date and time form no instant come after all others, by ``reading_id``.
     """
+    return _time_ordered(ds.power_readings_prepared(spark, tables).select("reading_id", "date", "time"), k).select(
+        "reading_id", "reading_at", "split", "fold")
+
+
+def _time_ordered(readings: DataFrame, k: int) -> DataFrame:
+    """Readings with ``reading_at``, ``split`` and ``fold`` by recorded instant."""
     ts, seconds = reading_instant()
-    readings = ds.power_readings_prepared(spark, tables).select("reading_id", ts.alias("reading_at"),
-                                                                 seconds.alias("_seconds"))
+    readings = readings.select("*", ts.alias("reading_at"), seconds.alias("_seconds"))
     latest = readings.agg(F.max("_seconds")).first()[0] or 0
     readings = readings.withColumn("_seconds", F.coalesce("_seconds", F.lit(latest + 1)))
-    out = sequential_split(readings, ["_seconds", "reading_id"], bucket_value=F.col("_seconds"), k=k)
-    return out.select("reading_id", "reading_at", "split", "fold")
+    return sequential_split(readings, ["_seconds", "reading_id"], bucket_value=F.col("_seconds"), k=k).drop("_seconds")
+
+
+def power_forward_cv(spark: SparkSession, tables: str, k: int = K) -> DataFrame:
+    """Cross-validation of the readings that never trains on the future: all earlier folds train, the next validates."""
+    readings = ds.power_readings_prepared(spark, tables)
+    rows = forward_iterations(_time_ordered(readings, k).where(F.col("split") == "train"), k)
+    return rows.select("iteration", "role", "reading_id", "reading_at", *[c for c in readings.columns if c != "reading_id"])
 
 
 # ---------------------------------------------------------------------------------------

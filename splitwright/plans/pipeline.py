@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from splitwright.functions.parsing import is_decimal_text
 from splitwright.functions.percent import percent
 from splitwright.operators.audit import audit_export
 from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, cv_all_iterations, cv_iteration
 from splitwright.plans.jobs import dataset_info as jobs_dataset_info
-from splitwright.plans.specs import DATASETS, DatasetSpec
+from splitwright.operators.splits import stratified_split
+from splitwright.plans import datasets as ds
+from splitwright.plans.specs import DATASETS, ED_VISITS, DatasetSpec
 from splitwright.sources import export as X
-from splitwright.sources.file_tree import fold_file_listing, write_fold_files
-from splitwright.sources.storage import ensure_checkpoint_dir, fingerprint, run_dir, shared_dir
+from splitwright.sources.file_tree import fold_file_listing, fold_files, read_fold_files, write_fold_files
+from splitwright.sources.storage import ensure_checkpoint_dir, fingerprint, list_dirs, run_dir, shared_dir
 from splitwright.sources.tables import table_path
 
 K = 10
@@ -135,6 +138,23 @@ def ed_stays_client_export(spark: SparkSession, tables: str) -> DataFrame:
     return client_export(spark, tables, DATASETS["ed_visits"])
 
 
+def ed_patient_client_export(spark: SparkSession, tables: str, root: str | None = None, seed: int = SEED, k: int = K) -> DataFrame:
+    """The client export of the emergency visits split by patient: no patient's visits are spread over parts.
+
+    Patients, not visits, share the quotas, stratified by whether any of their visits ended in
+    admission.  The export lies in a folder of its own, so that of the visits stays as it is.
+    """
+    root = root or f"{export_root(spark, tables)}/by_patient"
+    visits = ds.filled_stays(ds.stay_features_unfilled(spark, tables, keep=("subject_id",)))
+    patients = visits.groupBy("subject_id").agg(F.max(ED_VISITS.label).alias("_admitted"))
+    parts = stratified_split(patients, "_admitted", ["subject_id"], seed=seed, min_count=0, k=k).drop("_admitted")
+    key = ("subject_id", *ED_VISITS.key)
+    info = X.write_export(
+        visits.join(parts, "subject_id"), root, ED_VISITS.name, ED_VISITS.task_type, ED_VISITS.label, key,
+        [c for c in visits.columns if c not in (*key, ED_VISITS.label)], fingerprint=input_fingerprint(spark, tables, ED_VISITS, seed), k=k)
+    return X.read_export(spark, root, info)
+
+
 def datasets_run_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Export every dataset afresh and report its sizes and status."""
     return run_datasets(spark, tables, resume=False)
@@ -210,26 +230,15 @@ def folder_counts(spark: SparkSession, root: str, info: X.ExportInfo) -> DataFra
     return data.unionByName(empty.select(*keys, "rows"))
 
 
-def _class_distribution(spark: SparkSession, root: str, info: X.ExportInfo, label_type: T.DataType,
-                        limit: int = HISTOGRAM_LIMIT) -> DataFrame:
-    """Per client: its validation rows' label counts as a map, or an empty map.
+def class_distribution(val: DataFrame, label: str, text_label: bool, limit: int = HISTOGRAM_LIMIT) -> DataFrame:
+    """Per client with any: its validation rows' label counts as a map.
 
     The map is built only for text labels or when the client's validation rows hold fewer
-    than ``limit`` distinct labels; the distinct count is taken first, so a continuous
-    label is never gathered into one group.
+    than ``limit`` distinct labels; those are counted first, so a continuous label is never
+    gathered into one group.
     """
-    val = X.read_export(spark, root, info).where(F.col("split") == "val")
-    if not isinstance(label_type, T.StringType):
-        # A cheap sketch rules out clients with far more distinct labels than the limit
-        # (its error at these sizes is a few percent), so a continuous label is never
-        # grouped value by value; the exact count then decides for the rest.
-        sketch = val.groupBy("num_clients", "client_id").agg(
-            F.approx_count_distinct(info.label, 0.01).alias("_approx"))
-        maybe = sketch.where(F.col("_approx") < 2 * limit).select("num_clients", "client_id")
-        val = val.join(F.broadcast(maybe), ["num_clients", "client_id"], "left_semi")
-    counts = val.groupBy("num_clients", "client_id", F.col(info.label).cast("string").alias("_label")).agg(
+    counts = val.groupBy("num_clients", "client_id", F.col(label).cast("string").alias("_label")).agg(
         F.count(F.lit(1)).alias("_n"))
-    text_label = isinstance(label_type, T.StringType)
     distinct = counts.where(F.col("_label").isNotNull()).groupBy("num_clients", "client_id").agg(
         F.count(F.lit(1)).alias("_distinct"))
     small = distinct if text_label else distinct.where(F.col("_distinct") < limit)
@@ -240,11 +249,15 @@ def _class_distribution(spark: SparkSession, root: str, info: X.ExportInfo, labe
 
 def client_report(spark: SparkSession, root: str, info: X.ExportInfo) -> DataFrame:
     """One row per configuration and client of one export (see :func:`export_client_report`)."""
-    folders = folder_counts(spark, root, info)
-    data_schema = X.read_export(spark, root, info).schema
-    label_type = data_schema[info.label].dataType
-    n_features = len([f for f in data_schema.fields
-                      if f.name not in (*X.PARTITIONS, *info.key, info.label)])
+    rows = X.read_export(spark, root, info)
+    n_features = len([c for c in rows.columns if c not in (*X.PARTITIONS, *info.key, info.label)])
+    text_label = isinstance(rows.schema[info.label].dataType, T.StringType)
+    dist = class_distribution(rows.where(F.col("split") == "val"), info.label, text_label)
+    return summarise_clients(info.dataset, folder_counts(spark, root, info), n_features, dist)
+
+
+def summarise_clients(dataset: str, folders: DataFrame, n_features: int, distribution: DataFrame) -> DataFrame:
+    """One row per client from the ``rows`` of each of its parts and its :func:`class_distribution`."""
     per_client = folders.groupBy("num_clients", "client_id").agg(
         F.transform(F.array_sort(F.collect_list(F.when(F.col("split") == "train", F.struct("local_fold", "rows")))),
                     lambda s: s["rows"]).alias("fold_sizes"),
@@ -254,11 +267,10 @@ def client_report(spark: SparkSession, root: str, info: X.ExportInfo) -> DataFra
     )
     per_client = per_client.withColumn(
         "train_total", F.aggregate("fold_sizes", F.lit(0).cast("long"), lambda acc, x: acc + x))
-    dist = _class_distribution(spark, root, info, label_type)
     empty = F.create_map().cast("map<string,bigint>")
-    out = per_client.join(dist, ["num_clients", "client_id"], "left")
+    out = per_client.join(distribution, ["num_clients", "client_id"], "left")
     return out.select(
-        F.lit(info.dataset).alias("dataset"), "num_clients", "client_id", "fold_sizes", "train_total", "val_rows",
+        F.lit(dataset).alias("dataset"), "num_clients", "client_id", "fold_sizes", "train_total", "val_rows",
         "test_rows", F.when(F.col("_has_fold_1"), F.lit(n_features)).otherwise(0).cast("int").alias("features"),
         F.coalesce("class_distribution", empty).alias("class_distribution"),
     )
@@ -270,6 +282,29 @@ def export_client_report(spark: SparkSession, tables: str, root: str | None = No
     return _union([client_report(spark, root, info) for info in X.discover(spark, root)])
 
 
+def fold_tree_report(spark: SparkSession, root: str, k: int = K) -> DataFrame:
+    """The client report of an existing tree of one CSV file per fold, from its files alone.
+
+    A file with only a header counts as an empty part, a missing file is left out, and files
+    and folders of other names are ignored.  The last column is the label.
+    """
+    frames = []
+    for dataset in list_dirs(spark, root):
+        files = fold_files(spark, root, dataset, k)
+        if files:
+            rows = read_fold_files(spark, list(files))
+            label = [c for c in rows.columns if c not in X.PARTITIONS][-1]
+            keys = list(X.PARTITIONS)
+            there = spark.createDataFrame(list(files.values()), "num_clients int, client_id int, split string, local_fold int")
+            folders = there.join(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")), keys, "left").fillna(0, ["rows"])
+            val = rows.where(F.col("split") == "val")
+            text_label = bool(val.where(F.col(label).isNotNull() & ~is_decimal_text(F.col(label))).take(1))
+            frames.append(summarise_clients(dataset, folders, len(rows.columns) - len(keys) - 1, class_distribution(val, label, text_label)))
+    if not frames:
+        raise FileNotFoundError(f"no client folders under {root}")
+    return _union(frames)
+
+
 def config_report(clients: DataFrame) -> DataFrame:
     """Per dataset and configuration, the summary of its first existing client (never summed)."""
     first = clients.groupBy("dataset", "num_clients").agg(F.min_by(F.struct("*"), "client_id").alias("c"))

@@ -42,7 +42,7 @@ GROUP BY attack_type HAVING count(*) < 10
 POWER_DROPPED_READINGS_SQL = f"""
 SELECT reading_id, meter_id, global_active_power AS raw_value,
        CASE WHEN global_active_power = '?' THEN 'unrecorded'
-            WHEN global_active_power IS NULL OR regexp_full_match(global_active_power, '\s*') THEN 'empty'
+            WHEN global_active_power IS NULL OR regexp_full_match(global_active_power, '\\s*') THEN 'empty'
             ELSE 'unparsable' END AS reason
 FROM power_readings
 WHERE {_number('global_active_power')} IS NULL

@@ -13,6 +13,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -115,14 +116,6 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     A changed input gives a new fingerprint, so stored results made from the old input
     are not mistaken for current ones.
     """
-    h = hashlib.sha256()
-    for root in sorted(paths):
-        p, fs = filesystem(spark, root)
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode("utf-8"))
-    return h.hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")  # contents are not read
+    return hashlib.sha256(repr(tuple(files.agg(F.count(F.lit(1)), F.sum(file)).first())).encode()).hexdigest()[:16]

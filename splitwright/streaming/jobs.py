@@ -28,7 +28,7 @@ from splitwright.sources.storage import write_text_file
 from splitwright.sources.tables import POWER_MEASURES, RAW_SCHEMAS, VITAL_MEASURES, table_path
 
 
-def read_table_stream(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A raw table as a file stream with its declared schema.
 
     A table stored as a folder streams every file in it; a single file is matched by an
