@@ -46,7 +46,7 @@ def stay_feature_medians(spark: SparkSession, tables: str) -> DataFrame:
 
 def stay_feature_medians_approx(spark: SparkSession, tables: str) -> DataFrame:
     """As :func:`stay_feature_medians` with ``percentile_approx`` (rank error at most n / 10000)."""
-    return ds.stay_feature_medians(spark, tables, approx=True, cap=ds.STAY_ROW_CAP)
+    return ds.stay_feature_medians(spark, tables, approx=True)
 
 
 def ed_stay_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +61,7 @@ def ed_stay_features_all(spark: SparkSession, tables: str) -> DataFrame:
 
 def ed_stay_features_approx_fill(spark: SparkSession, tables: str) -> DataFrame:
     """The per-stay feature table with nulls filled by approximate medians."""
-    return ds.ed_stay_features(spark, tables, approx=True)
+    return ds.ed_stay_features(spark, tables, approx=True, cap=ds.STAY_ROW_CAP)
 
 
 # ---------------------------------------------------------------------------------------
