@@ -356,14 +356,19 @@ def shared_holdout_sizes(spark: SparkSession, tables: str, root: str | None = No
     return _union(frames)
 
 
-def _client_rows(spark: SparkSession, tables: str, dataset: str, num_clients: int, client_id: int,
-                 root: str | None) -> DataFrame:
+def dataset_rows(spark: SparkSession, tables: str, dataset: str, root: str | None = None) -> DataFrame:
+    """All client copies of one dataset's current export, which is written first if need be."""
     root = root or export_root(spark, tables)
     info = X.committed(spark, root, dataset)
     if not X.version_complete(spark, root, info, input_fingerprint(spark, tables, DATASETS[dataset]),
                               DEFAULT_CLIENT_COUNTS, K):
         info = export_dataset(spark, tables, DATASETS[dataset], root)
-    rows = X.read_export(spark, root, info)
+    return X.read_export(spark, root, info)
+
+
+def _client_rows(spark: SparkSession, tables: str, dataset: str, num_clients: int, client_id: int,
+                 root: str | None) -> DataFrame:
+    rows = dataset_rows(spark, tables, dataset, root)
     return rows.where((F.col("num_clients") == num_clients) & (F.col("client_id") == client_id))
 
 
