@@ -43,7 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Training sequences of 4096 ids: where each piece of each document lies."""
     share_package(spark)
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json").decode(), end_id=2)
+    # Executors still hold memory of the stages before, so workers remember fewer words here.
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json").decode(), end_id=2, remembered=200_000)
 
 
 STAGES = [

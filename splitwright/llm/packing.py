@@ -27,15 +27,17 @@ CLASSES = 256
 GAP = 1e-3
 #: Parts in which a length class is ranked: one length may belong to a third of all pieces.
 RANK_PARTS = 256
-#: Words whose ids a worker remembers; at the limit it starts anew.
+#: Words whose ids a worker remembers, about 200 bytes each; at the limit it starts anew.
 REMEMBERED = 600_000
+#: New words that are tokenised as one text, which bounds what the tokenizer needs for it.
+TOGETHER = 5_000
 
 
 class _Ids(dict):
     """Ids of space-separated words as bytes.  The tokenizer's own rules never join words."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__({"": b""})
+        super().__init__()
         self.tokenizer = tokenizer
         names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
         self.last = np.array([n.endswith("</w>") for n in names])  # tokens that end a word
@@ -51,12 +53,14 @@ class _Ids(dict):
         return (letters.lower(), mark) if letters.isalpha() and "Σ" not in letters else ("", "")
 
     def learn(self, words: set[str]) -> None:
-        """Ids of many new words at once: as one text, cut after the tokens that end a word."""
-        new = sorted({self.parts(w)[0] for w in words if w not in self}.difference(self))
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids if new else [], "<u4")
-        ends = np.flatnonzero(self.last[ids]) + 1
-        if len(ends) == len(new):  # else each word is looked up on its own
-            self.update(zip(new, (ids[a:b].tobytes() for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+        """Ids of many new words at once: ``TOGETHER`` as one text, cut after the tokens that end a word."""
+        every = sorted({self.parts(w)[0] for w in words if w not in self}.difference(self, [""]))
+        for at in range(0, len(every), TOGETHER):
+            new = every[at : at + TOGETHER]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(new):  # else each word is looked up on its own
+                self.update(zip(new, (ids[a:b].tobytes() for a, b in zip([0, *ends.tolist()], ends.tolist()))))
 
     def __missing__(self, word: str) -> bytes:
         letters, mark = self.parts(word)
@@ -71,7 +75,8 @@ class _Ids(dict):
 _ids: dict[str, _Ids] = {}
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, id_col: str = "doc_id", text_col: str = "text",
+                    remembered: int = REMEMBERED) -> DataFrame:
     """The pieces of every document: ``id_col``, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens``.
 
     ``tokenizer`` is the JSON of a tokenizer that lowers case and splits at white space.  Each document ends in
@@ -86,9 +91,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, i
         end, size = int(end_id).to_bytes(4, "little"), 4 * length
         for batch in batches:
             for part in slices(batch):
-                if len(_ids[tokenizer]) > REMEMBERED:
-                    _ids[tokenizer] = _Ids(_ids[tokenizer].tokenizer)
                 known, found = _ids[tokenizer], []
+                if len(known) > remembered:
+                    known.clear()
                 words = [(t or "").replace("\n", " ").split(" ") for t in one_array(part["text"]).to_pylist()]
                 known.learn(set().union(*words))
                 for k, own in enumerate(words):
@@ -167,17 +172,19 @@ def plan_patterns(counts: dict[int, int], room: int = CLASSES) -> list[tuple[dic
     return [({int(sizes[k]): int(p[k]) for k in np.flatnonzero(p)}, n) for p, n in plan]
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, id_col: str = "doc_id", text_col: str = "text",
+                   remembered: int = REMEMBERED) -> DataFrame:
     """Every piece of every document with its ``sequence_id`` and its ``offset`` there.
 
     Columns: those of ``cut_into_pieces`` and the two.  Sequences are numbered from 0 and filled
     from offset 0 without gaps, up to ``length`` ids.  An empty table gives an empty result;
-    rows that repeat an identifier are packed like any others.
+    rows that repeat an identifier are packed like any others.  ``remembered`` words at most have their
+    ids kept by each worker: fewer take less memory and more time.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     width = -(-length // CLASSES)
-    pieces = cut_into_pieces(docs, tokenizer, end_id, length, id_col, text_col)
+    pieces = cut_into_pieces(docs, tokenizer, end_id, length, id_col, text_col, remembered)
     order = [id_col, "start", "ids_crc32"]
     pieces = pieces.withColumns({"size": F.ceil(F.col("length") / width).cast("int"), "rank_part": F.pmod(F.xxhash64(*order), F.lit(RANK_PARTS)).cast("int")}).checkpoint()
     parts = pieces.groupBy("size", "rank_part").count().collect()  # at most CLASSES * RANK_PARTS rows
