@@ -5,7 +5,9 @@ documents share long prefixes there, so the candidates are neighbours in that or
 documents are dense, neighbours share more, and the depth adapts by itself.  Documents with
 equal shingle sets are taken together first.  Candidates are confirmed on their full sets in
 rounds that skip pairs already connected, so a group of thousands of near copies needs
-about one comparison for each document and not one for each pair.
+about one comparison for each document and not one for each pair.  Neighbours alone would miss
+links in crowded places, such as those of many edited copies to the one original.  So where
+documents with a common prefix are still in several components, all of them are compared in full.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ TREES, DEPTH, LEAST_DEPTH = 16, 8, 4
 NEIGHBOURS = 2
 #: Estimated similarities may fall so many standard errors below the threshold.
 ERRORS = 5
+#: Crowded places are compared in pairs of parts that hold about so many shingles, each document counting as some more.
+PART, MORE = 1 << 18, 100
 _DRAW = np.random.default_rng(7).integers(1, 1 << 32, (2, TREES * DEPTH), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
@@ -121,6 +125,47 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return both.select("a", "b", "text", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _all_links(places: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect what is similar enough within each region of ``places``.
+
+    ``places`` has ``id``, ``n`` (shingles), ``region`` and ``of``, the component so far.  Regions that
+    neighbours cover or that lie in one component have nothing to add.
+    """
+    crowded = places.groupBy("region").agg(F.count("id").alias("ids"), F.bit_xor(F.xxhash64("id")).alias("digest"), F.min("of").alias("low"), F.max("of").alias("high"),
+                                           F.ceil(F.sum(F.col("n") + MORE) / PART).alias("parts")).where((F.col("ids") > NEIGHBOURS + 1) & (F.col("low") != F.col("high")))
+    # Trees often agree on who is together: one of them is enough.
+    crowded = crowded.groupBy("ids", "digest").agg(F.min(F.struct("region", "parts")).alias("one")).select("one.*")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda x: (x != F.col("part")) | (F.col("parts") == 1))
+    met = places.join(crowded, "region").withColumn("part", part).withColumn("other", F.explode(others))
+    blocks = met.select("id", "of", "region", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).join(texts, "id")
+
+    def link(block: pa.Table) -> pa.Table:
+        sets, rows = [], 0
+        for some in slices(block):
+            of, hashes = _sets(words_of(one_array(some["text"]), lower=True), size)
+            sets.append((of + rows, hashes))
+            rows += len(some)
+        of, hashes = (np.concatenate(x) for x in zip(*sets))
+        number = np.unique(hashes, return_inverse=True)[1]
+        n, ids = np.bincount(of, minlength=rows), block["id"].to_numpy()
+        end, group = np.cumsum(n), np.unique(block["of"].to_numpy(), return_inverse=True)[1]
+        own, links = np.zeros(len(number), bool), []
+        for k in np.flatnonzero(group != np.bincount(group).argmax()):  # of two components, one is not the largest
+            mine = number[end[k] - n[k] : end[k]]
+            own[mine] = True
+            shared = np.bincount(of[own[number]], minlength=rows)
+            own[mine] = False
+            for m in np.flatnonzero((100 * shared >= percent * (n + n[k] - shared)) & (group != group[k])):
+                if group[m] != group[k]:
+                    links.append((ids[k], ids[m]))
+                    group[group == group[m]] = group[k]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return blocks.groupBy("region", "x", "y").applyInArrow(link, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each row of ``docs``: its shingle count and its component of linked documents.
 
@@ -135,10 +180,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = _signatures(rows, shingle).checkpoint()
     # Equal sets are one node, named after their first document.
-    nodes = signed.where("n > 0").groupBy("same").agg(F.min(F.struct("id", "signature")).alias("first")).select("same", "first.*").where("id is not null").checkpoint()
+    nodes = signed.where("n > 0").groupBy("same").agg(F.min(F.struct("id", "signature", "n")).alias("first")).select("same", "first.*").where("id is not null").checkpoint()
 
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    branches = nodes.select("id", "signature", tree.alias("tree"))
+    branches = nodes.select("id", "n", "signature", tree.alias("tree"))
     key = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.substring("signature", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * DEPTH)))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     forest = branches.select("id", key.alias("key")).repartitionByRange(partitions, "key", "id").sortWithinPartitions("key", "id")
@@ -169,6 +214,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         known = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
         links = known.unionByName(_linked(open_pairs.select("a", "b"), texts, shingle, percent))
     found = components(links)
+    places = branches.select("id", "n", F.substring(key, 1, 1 + 2 * LEAST_DEPTH).alias("region")).join(found.select(F.col("node").alias("id"), "component"), "id", "left")
+    more = _all_links(places.withColumn("of", F.coalesce("component", "id")), rows, shingle, percent)
+    found = components(found.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more))
     sets = nodes.select("same", "id").join(found, F.col("id") == F.col("node"), "left").select("same", F.coalesce("component", "id").alias("component"))
     placed = signed.select("id", "n", F.when(F.col("n") > 0, F.col("same")).alias("same")).join(sets, "same", "left")
     component = F.coalesce("component", "id")

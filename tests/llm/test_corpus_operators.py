@@ -123,6 +123,19 @@ def test_near_copies_are_those_of_a_full_comparison(docs, texts):
     assert got == {d: (len(sets[d]), parent[d], parent[d] == d) for d in sets}
 
 
+@pytest.mark.parametrize("part", [near_dedup.PART, 4000])
+def test_edited_copies_meet_in_their_original(spark, monkeypatch, part):
+    monkeypatch.setattr(near_dedup, "PART", part)
+    rng = random.Random(11)
+    original = [f"w{k}" for k in range(200)]
+    rows = [(500, " ".join(original))]
+    for i in range(150):  # each shares 183 of 213 sequences with the original, but too few with the other copies
+        changed = set(rng.sample(range(2, 198, 3), 5))
+        rows.append((i, " ".join(f"x{i}_{k}" if k in changed else w for k, w in enumerate(original))))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 for i, _ in rows}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
