@@ -4,7 +4,8 @@ A notice of m shingles lies whole in one of the windows of 2s shingles that star
 shingles, s being the power of two from m on.  Windows and notices meet if they agree in any
 of the bands; their number follows from the least possible similarity, so that a notice is
 missed with a probability of at most ``MISS``.  What is retrieved is then verified exactly: the
-window must contain ``CONTAINED`` of the notice's shingles.
+window must contain ``CONTAINED`` of the notice's shingles.  A notice of fewer than ``SHINGLE``
+words is one shingle of its own length.
 """
 
 from __future__ import annotations
@@ -21,18 +22,30 @@ from pyspark.sql import functions as F
 from splitwright.llm.words import one_array, slices, words_of
 
 SHINGLE, CONTAINED, MISS = 5, 0.8, 1e-6
-#: Usual notices by SPDX identifier; pass others to look for more.
+#: Usual notices by SPDX identifier; pass others to look for more.  Of two versions' notices, neither
+#: may hold ``CONTAINED`` of the other.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
     "MIT": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3",
+    "GPL-2.0": ["GNU General Public License, version 2",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"],
+    "GPL-3.0": ["GNU General Public License, version 3",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3",
+                 "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "CC0-1.0": ["CC0 1.0", "the person who associated a work with this deed has dedicated the work to the public domain"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
 #: Punctuation stands between words: letters, digits and bytes of other scripts make them.
 _APART = np.ones(256, bool)
@@ -50,29 +63,34 @@ class _Finder:
         self.notices, self.classes = [], defaultdict(list)
         for name, texts in sorted(notices.items()):
             for text in texts:
-                hashes, inside = words_of(pa.array([text]), lower=True, apart=_APART).sequences(SHINGLE)
-                if inside.any():
-                    found = np.unique(hashes[inside])
-                    self.classes[1 << (len(found) - 1).bit_length()].append(len(self.notices))
-                    self.notices.append((name, found))
-
-    def bands(self, s: int) -> int:
+                words = words_of(pa.array([text]), lower=True, apart=_APART)
+                size = min(SHINGLE, len(words.hash))
+                if not size:
+                    raise ValueError(f"a notice of {name} has no word to look for: {text!r}")
+                found = np.unique(words.sequences(size)[0])
+                self.classes[size, 1 << (len(found) - 1).bit_length()].append(len(self.notices))
+                self.notices.append((name, found))
+        self.sizes = sorted({size for size, _ in self.classes})
+
+    def bands(self, size: int, s: int) -> int:
         """Bands that make a window with a notice of this class collide with it almost surely."""
-        m = min(len(self.notices[t][1]) for t in self.classes[s])
+        if s == 1:  # a single shingle is looked for itself
+            return 1
+        m = min(len(self.notices[t][1]) for t in self.classes[size, s])
         alike = math.ceil(CONTAINED * m) / (2 * s + m - math.ceil(CONTAINED * m))
         return 1 if alike >= 1 else math.ceil(math.log(MISS) / math.log(1 - alike))
 
-    def windows(self, hashes: np.ndarray) -> set[tuple[int, int]]:
-        """Candidates: a notice, and the shingle where a window starts."""
+    def windows(self, hashes: np.ndarray, size: int) -> set[tuple[int, int]]:
+        """Candidates among notices with shingles of ``size`` words: a notice, and the shingle where a window starts."""
         found = set()
         if not len(hashes):
             return found
-        for s, members in self.classes.items():
+        for s, members in ((s, members) for (n, s), members in self.classes.items() if n == size):
             starts = np.arange(0, len(hashes), s)
-            for k in range(self.bands(s)):
+            for k in range(self.bands(size, s)):
                 value = _band(hashes, k)
                 block = np.minimum.reduceat(value, starts) if s > 1 else value
-                window = np.minimum(block, np.append(block[1:], block[-1]))
+                window = np.minimum(block, np.append(block[1:], block[-1])) if s > 1 else block
                 for t in members:
                     found.update((t, int(w) * s) for w in np.flatnonzero(window == _band(self.notices[t][1], k).min()))
         return found
@@ -80,19 +98,19 @@ class _Finder:
     def find(self, texts: pa.Array) -> list[tuple[int, str, float, int, int]]:
         """Text number, licence, contained share, and the span in characters."""
         w = words_of(texts, lower=True, apart=_APART)
-        hashes, inside = w.sequences(SHINGLE)
         doc, best = w.text_of(), {}
-        for t, at in self.windows(hashes):
-            name, notice = self.notices[t]
-            size = 2 << (len(notice) - 1).bit_length()
-            near = np.arange(at, min(at + size, len(hashes)))
-            hit = near[inside[near] & np.isin(hashes[near], notice)]
-            for d in np.unique(doc[hit]):  # a window may reach into the next text
-                own = hit[doc[hit] == d]
-                share = len(np.unique(hashes[own])) / len(notice)
-                if share >= CONTAINED:
-                    span = (int(own[0]), int(own[-1]) + SHINGLE)
-                    best[int(d), t, span[0]] = max(best.get((int(d), t, span[0]), (0.0, 0)), (share, span[1]))
+        for size in self.sizes:
+            hashes, inside = w.sequences(size)
+            for t, at in self.windows(hashes, size):
+                notice = self.notices[t][1]
+                near = np.arange(at, min(at + (2 << (len(notice) - 1).bit_length()), len(hashes)))
+                hit = near[inside[near] & np.isin(hashes[near], notice)]
+                for d in np.unique(doc[hit]):  # a window may reach into the next text
+                    own = hit[doc[hit] == d]
+                    share = len(np.unique(hashes[own])) / len(notice)
+                    if share >= CONTAINED:
+                        span = (int(own[0]), int(own[-1]) + size)
+                        best[int(d), t, span[0]] = max(best.get((int(d), t, span[0]), (0.0, 0)), (share, span[1]))
         found, until = [], {}
         for (d, t, a), (share, b) in sorted(best.items()):
             if a >= until.get((d, t), 0):  # overlapping windows see one notice several times
@@ -115,8 +133,9 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``contained`` is the share of the notice's five-word shingles that are there (0.8 or more), case and
     punctuation aside; ``start`` and ``end`` are characters of the text, counted from 0.  Null and empty texts
-    have none.  Notices of fewer than five words can't be looked for.
+    have none.  Notices of fewer than five words are looked for as a whole; one without any word is an error.
     """
+    _Finder(notices)
     rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

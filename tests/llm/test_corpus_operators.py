@@ -198,6 +198,15 @@ def test_licence_notices_are_found_with_their_place(spark):
     assert {(i, n) for i, n in enumerate(n for ns in licences.NOTICES.values() for n in ns)} <= spans and not {r["doc_id"] for r in found} & {90, 91, 92}
 
 
+def test_each_notice_tells_its_own_licence(spark):
+    rows = [(name, f"Some words before. {notice}. Some words after.") for name, notices in licences.NOTICES.items() for notice in notices]
+    found = licences.find_licences(spark.createDataFrame([*rows, ("LicenseRef-All-Rights-Reserved", "(c) 2020 A. ALL RIGHTS RESERVED")], "doc_id string, text string")).collect()
+    assert len(found) == len(rows) + 1 and all(r["doc_id"] == r["licence"] for r in found)
+    assert {"GPL-2.0", "LGPL-3.0", "CC-BY-SA-4.0", "CC0-1.0", "LicenseRef-All-Rights-Reserved"} <= {r["licence"] for r in found}
+    with pytest.raises(ValueError, match="no word"):
+        licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string"), notices={"none": ["--"]})
+
+
 def test_languages_and_quality_are_learned(spark):
     rng = random.Random(5)
     kinds = {"aa": "the of and with ing tion er".split(), "bb": "der und ein schaft ung keit zu".split()}
