@@ -16,10 +16,10 @@ from splitwright.sources.storage import run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without any letter, and fills in the language where it is missing."""
+    """Drops documents without any letter, and fills in missing languages if labelled documents tell them."""
     share_package(spark)
-    found = language.predict_language(docs, language.fit_languages(docs), docs.columns).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language.predict_language(docs.where(F.col("text").rlike(r"\p{L}")), language.fit_languages(docs), docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED)))).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -231,6 +231,11 @@ def test_empty_tables_give_empty_results(spark, nothing):
         assert found.collect() == []
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = spark.createDataFrame([(1, "plain words", None), (2, "été", None), (3, "12 !?", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in corpus_pipeline.identify_language(spark, rows, "").collect()) == [(1, "plain words", None), (2, "été", None)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, texts, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     stage = spark.read.parquet(f"{tmp_path}/documents.parquet")
