@@ -67,9 +67,9 @@ class _Finder:
                 size = min(SHINGLE, len(words.hash))
                 if not size:
                     raise ValueError(f"a notice of {name} has no word to look for: {text!r}")
-                found = np.unique(words.sequences(size)[0])
+                found, place = np.unique(words.sequences(size)[0], return_index=True)
                 self.classes[size, 1 << (len(found) - 1).bit_length()].append(len(self.notices))
-                self.notices.append((name, found))
+                self.notices.append((name, found, place))
         self.sizes = sorted({size for size, _ in self.classes})
 
     def bands(self, size: int, s: int) -> int:
@@ -102,15 +102,19 @@ class _Finder:
         for size in self.sizes:
             hashes, inside = w.sequences(size)
             for t, at in self.windows(hashes, size):
-                notice = self.notices[t][1]
+                _, notice, place = self.notices[t]
                 near = np.arange(at, min(at + (2 << (len(notice) - 1).bit_length()), len(hashes)))
                 hit = near[inside[near] & np.isin(hashes[near], notice)]
                 for d in np.unique(doc[hit]):  # a window may reach into the next text
                     own = hit[doc[hit] == d]
-                    share = len(np.unique(hashes[own])) / len(notice)
-                    if share >= CONTAINED:
-                        span = (int(own[0]), int(own[-1]) + size)
-                        best[int(d), t, span[0]] = max(best.get((int(d), t, span[0]), (0.0, 0)), (share, span[1]))
+                    # Where the notice goes back, another copy begins; one in another order is taken as a whole.
+                    back = np.flatnonzero(np.diff(place[np.searchsorted(notice, hashes[own])]) <= 0) + 1
+                    copies = [x for x in np.split(own, back) if len(x) / len(notice) >= CONTAINED]
+                    for copy in copies or [own]:
+                        share = len(np.unique(hashes[copy])) / len(notice)
+                        if share >= CONTAINED:
+                            span = (int(copy[0]), int(copy[-1]) + size)
+                            best[int(d), t, span[0]] = max(best.get((int(d), t, span[0]), (0.0, 0)), (share, span[1]))
         found, until = [], {}
         for (d, t, a), (share, b) in sorted(best.items()):
             if a >= until.get((d, t), 0):  # overlapping windows see one notice several times

@@ -207,6 +207,13 @@ def test_each_notice_tells_its_own_licence(spark):
         licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string"), notices={"none": ["--"]})
 
 
+def test_copies_of_a_notice_in_a_row_are_told_apart(spark):
+    rows = [(100 * i + lead, "word " * lead + " ".join([n] * 3)) for i, n in enumerate(n for ns in licences.NOTICES.values() for n in ns) for lead in range(0, 20, 3)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = {(d, 5 * (d % 100) + k * ((len(t) - 5 * (d % 100) - 2) // 3 + 1), (len(t) - 5 * (d % 100) - 2) // 3) for d, t in rows for k in range(3)}
+    assert {(r["doc_id"], r["start"], r["end"] - r["start"]) for r in found} == want and len(found) == len(want)
+
+
 def test_languages_and_quality_are_learned(spark):
     rng = random.Random(5)
     kinds = {"aa": "the of and with ing tion er".split(), "bb": "der und ein schaft ung keit zu".split()}
