@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitwright.llm import exact_dedup, language, licences, near_dedup, packing, pieces, quality, sharding, substring_dedup, top_products
+from splitwright.llm import exact_dedup, language, licences, merkle, near_dedup, packing, pieces, quality, sharding, substring_dedup, top_products
 from splitwright.sources.storage import ensure_checkpoint_dir
 from splitwright.sources.tables import read_table
 
@@ -94,3 +94,11 @@ def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others."""
     return top_products.top_products(load(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Proof that each document belongs to the table; every seventh is claimed with one character more."""
+    docs = load(spark, tables, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    found = merkle.prove_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"n_chars": altered})
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"), "folded_root", "verified")
