@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitwright.llm import exact_dedup, language, licences, merkle, near_dedup, packing, pieces, quality, sharding, substring_dedup, top_products
+from splitwright.llm import exact_dedup, language, licences, merkle, near_dedup, packing, phrases, pieces, quality, sharding, substring_dedup, top_products
 from splitwright.sources.storage import ensure_checkpoint_dir
 from splitwright.sources.tables import read_table
 
@@ -102,3 +102,8 @@ def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
     altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
     found = merkle.prove_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"n_chars": altered})
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def tied_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 most closely tied phrases of each language."""
+    return phrases.collocations(load(spark, tables, "documents"))

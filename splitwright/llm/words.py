@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,12 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 21
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_VALUE = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)
-_LOWER = _VALUE.copy()
-_LOWER[65:91] = _VALUE[97:123]
-_BASE = 0x9E3779B97F4A7C15
-_UNBASE = pow(_BASE, -1, 1 << 64)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+#: Longer words are hashed by BLAKE2 one by one: they are few.
+LONG = 64
+#: The first k bytes of eight.
+_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,15 +34,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(n: int) -> list[np.ndarray]:
-    """Powers of the hash base and of its inverse, at least ``n`` of them."""
-    if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES)
-        for i, b in enumerate((_BASE, _UNBASE)):
-            x = np.full(size, b, np.uint64)
-            x[0] = 1
-            _powers[i] = np.cumprod(x, dtype=np.uint64)
-    return _powers
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
+def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the byte runs ``start`` to ``end``, eight bytes at a time."""
+    size = end - start
+    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+    found, at = mix(size.astype(np.uint64)), np.arange(len(size))
+    for k in range(0, LONG, 8):
+        at = at[size[at] > k]
+        found[at] = mix(found[at] ^ (eight[start[at] + k] & _BYTES[np.minimum(size[at] - k, 8)]))
+    for k in at[size[at] > LONG].tolist():
+        found[k] = int.from_bytes(blake2b(data[start[k] : end[k]], digest_size=8).digest(), "little")
+    return found
 
 
 @dataclass
@@ -83,11 +91,7 @@ def words_of(texts: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE) -
     fresh[at] = True
     start = np.flatnonzero(word[1:-1] & (~word[:-2] | fresh[:-1]))
     end = np.flatnonzero(word[1:-1] & (~word[2:] | fresh[1:])) + 1
-    power, unpower = _power(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((_LOWER if lower else _VALUE)[data] * power[:n], out=total[1:])
-    hashes = mix((total[end] - total[start]) * unpower[start] + (end - start).astype(np.uint64))
-    return Words(data, start, end, hashes, np.searchsorted(start, at))
+    return Words(data, start, end, hash_words(lower_case(data) if lower else data, start, end), np.searchsorted(start, at))
 
 
 def slices(batch: pa.RecordBatch | pa.Table, column: str = "text") -> Iterator[pa.RecordBatch | pa.Table]:
