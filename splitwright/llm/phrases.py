@@ -13,12 +13,14 @@ never missed, and the table tells when each phrase started, so nothing is counte
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,12 +66,17 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - SLOT_BITS)
 
 
+def _share(df: DataFrame, table: np.ndarray) -> Broadcast[bytes]:
+    """A table of slots for all tasks.  Most slots are empty, so it takes little space until a worker unpacks it."""
+    return df.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
+
+
 def _count_step(shard: DataFrame, ready: np.ndarray, step: int, longest: int) -> DataFrame:
     """Counts of one step: phrases that started in ``since``, from their hash.  Length 0 counts the words of a language."""
-    shared = shard.sparkSession.sparkContext.broadcast(ready)  # of fixed size
+    shared = _share(shard, ready)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        when, found, rows = shared.value, [], 0
+        when, found, rows = np.frombuffer(zlib.decompress(shared.value), np.uint8), [], 0
         for part in (s for batch in batches for s in slices(batch)):
             before = None
             for length, w, hashes, inside in _phrases(part, longest):
@@ -121,10 +128,10 @@ def _slots_of(phrases: DataFrame) -> np.ndarray:
 
 def _names(docs: DataFrame, wanted: np.ndarray, longest: int) -> DataFrame:
     """``lang``, ``length``, ``phrase`` and ``words`` of the phrases in the ``wanted`` slots, about once for each task."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))  # of fixed size
+    shared = _share(docs, wanted)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, known = np.unpackbits(shared.value).astype(bool), np.zeros(0, np.uint64)
+        held, known = np.frombuffer(zlib.decompress(shared.value), bool), np.zeros(0, np.uint64)
         for part in (s for batch in batches for s in slices(batch)):
             for length, w, hashes, inside in _phrases(part, longest):
                 at = np.flatnonzero(inside & held[_slots(hashes)])
