@@ -33,7 +33,9 @@ SLOT_BITS = 24
 #: Stands for the step of a slot whose phrases are not frequent.
 NEVER = 250
 #: Different phrases that a task gathers before it passes their counts on.
-GATHERED = 1_000_000
+GATHERED = 500_000
+#: Up to so many languages, their totals go to every task.
+FEW = 100_000
 _END = np.zeros(256, bool)
 _END[[*b".,;:!?", *range(10, 14)]] = True
 _APART = _END.copy()
@@ -126,6 +128,10 @@ def _slots_of(phrases: DataFrame) -> np.ndarray:
     return held
 
 
+def _named(langs: pa.Array, length: int, phrases: np.ndarray, words: list[str]) -> pa.RecordBatch:
+    return pa.record_batch({"lang": langs, "length": np.full(len(langs), length, np.int32), "phrase": phrases.view(np.int64), "words": pa.array(words, pa.string())})
+
+
 def _names(docs: DataFrame, wanted: np.ndarray, longest: int) -> DataFrame:
     """``lang``, ``length``, ``phrase`` and ``words`` of the phrases in the ``wanted`` slots, about once for each task."""
     shared = _share(docs, wanted)
@@ -133,15 +139,19 @@ def _names(docs: DataFrame, wanted: np.ndarray, longest: int) -> DataFrame:
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, known = np.frombuffer(zlib.decompress(shared.value), bool), np.zeros(0, np.uint64)
         for part in (s for batch in batches for s in slices(batch)):
+            langs = one_array(part["lang"]).unique()
+            yield _named(langs, 0, np.array([_seed(x) for x in langs.to_pylist()], np.uint64), [""] * len(langs))
             for length, w, hashes, inside in _phrases(part, longest):
-                at = np.flatnonzero(inside & held[_slots(hashes)])
+                likely = inside & held[_slots(hashes)]
+                if length > 1:  # both shorter phrases are frequent too
+                    likely &= before[:-1] & before[1:]
+                at, before = np.flatnonzero(likely), likely
                 new, first = np.unique(hashes[at], return_index=True)
                 fresh = ~np.isin(new, known, assume_unique=True)
                 at, new, text = at[first[fresh]], new[fresh], lower_case(w.data).tobytes()
                 known = np.union1d(known if len(known) < GATHERED else new[:0], new)
                 words = [b" ".join(text[a:b] for a, b in zip(w.start[k : k + length].tolist(), w.end[k : k + length].tolist())).decode() for k in at.tolist()]
-                yield pa.record_batch({"lang": one_array(part["lang"]).take(pa.array(w.text_of()[at])), "length": np.full(len(at), length, np.int32),
-                                       "phrase": new.view(np.int64), "words": pa.array(words, pa.string())})
+                yield _named(one_array(part["lang"]).take(pa.array(w.text_of()[at])), length, new, words)
 
     return docs.mapInArrow(name, "lang string, length int, phrase long, words string").dropDuplicates(["length", "phrase"])
 
@@ -176,9 +186,7 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
             changed = step
     frequent = counts.select("length", "phrase", "count")
     names = _names(texts.select("lang", "text"), _slots_of(frequent), longest)
-    languages = texts.select("lang").distinct().collect()
-    totals = spark.createDataFrame([(r["lang"], 0, int(np.uint64(_seed(r["lang"])).view(np.int64)), "") for r in languages], names.schema)
-    return stored(names.unionByName(totals).join(frequent, ["length", "phrase"]).select("lang", "length", "words", "count"), "frequent")
+    return stored(names.join(frequent, ["length", "phrase"]).select("lang", "length", "words", "count"), "frequent")
 
 
 def _whole(x: str | Column) -> Column:
@@ -194,11 +202,14 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, most: int
     ``l``, ``r``, ``n`` and ``score``; ties go to the more frequent, then to the first in byte order.
     """
     found = count_phrases(docs, least, longest, lang_col, text_col)
+    totals = found.where("length = 0").select("lang", F.col("count").alias("n"))
+    if totals.count() <= FEW:
+        totals = F.broadcast(totals)
     part = lambda side: found.where("length > 0").select("lang", F.col("words").alias(side), F.col("count").alias(side[0]))
     phrases = found.where("length > 1").select("lang", "length", F.col("words").alias("phrase"), F.col("count").alias("a"))
     cut = phrases.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("length") - 1))).withColumns({
         "left": F.call_function("substring_index", "phrase", F.lit(" "), F.col("cut")), "right": F.call_function("substring_index", "phrase", F.lit(" "), F.col("cut") - F.col("length"))})
-    sized = cut.join(part("left"), ["lang", "left"]).join(part("right"), ["lang", "right"]).join(found.where("length = 0").select("lang", F.col("count").alias("n")), "lang")
+    sized = cut.join(part("left"), ["lang", "left"]).join(part("right"), ["lang", "right"]).join(totals, "lang")
     score = F.call_function("div", _whole(_whole(F.lit(1000)) * _whole("a")) * _whole("n"), _whole("l") * _whole("r"))
     weakest = sized.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("cut"))
 
