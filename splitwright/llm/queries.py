@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitwright.llm import exact_dedup, language, licences, merkle, near_dedup, packing, phrases, pieces, quality, sharding, substring_dedup, top_products
+from splitwright.llm import exact_dedup, language, licences, merkle, near_dedup, packing, phrases, pieces, quality, sharding, substring_dedup, suffixes, top_products
 from splitwright.sources.storage import ensure_checkpoint_dir
 from splitwright.sources.tables import read_table
 
@@ -107,3 +107,8 @@ def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
 def tied_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """The 2000 most closely tied phrases of each language."""
     return phrases.collocations(load(spark, tables, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes of each document covered by strings of 400 bytes that occur elsewhere too."""
+    return suffixes.remove_repeated_strings(load(spark, tables, "documents"), ["doc_id"]).drop("kept")

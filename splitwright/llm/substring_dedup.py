@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from splitwright.llm import hash_sets
+from splitwright.llm.hash_sets import hashes_of, member, numbers, packs_of, replaced, shared
 from splitwright.llm.words import one_array, slices, words_of
 
 LENGTH = 13
@@ -33,39 +35,6 @@ PERIOD, COVER = 7, (1, 2, 4)
 GROUP_BYTES = 8 << 20
 #: Stands for a missing identifier: no document comes before it.
 _NOWHERE = -(1 << 63)
-_PACK = "bucket int, part int, hashes binary, ids binary"
-
-
-def _planes(x: np.ndarray) -> bytes:
-    """Numbers byte by byte, all first bytes first: equal high bytes then compress away."""
-    return np.ascontiguousarray(x.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _numbers(b: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(8, -1).T).view("<i8").ravel()
-
-
-def _member(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Positions of the hashes that are in ``known``, which is sorted."""
-    if not len(known) or not len(hashes):
-        return np.zeros(0, np.int64)
-    bits = np.uint64(64 - max(16, min(26, 4 + int(len(known)).bit_length())))
-    seen = np.zeros(1 << (64 - int(bits)), bool)  # most hashes are ruled out here
-    seen[known >> bits] = True
-    at = np.flatnonzero(seen[hashes >> bits])
-    place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
-    return at[known[place] == hashes[at]]
-
-
-def _packs(part: int, hashes: np.ndarray, ids: np.ndarray | None, buckets: int) -> pa.Table:
-    """Sorted hashes cut into one row for each bucket, which is the high end of the hash."""
-    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    cut = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-    full = [b for b in range(buckets) if cut[b] < cut[b + 1]]
-    return pa.table({
-        "bucket": pa.array(full, pa.int32()), "part": pa.array([part] * len(full), pa.int32()),
-        "hashes": pa.array([hashes[cut[b] : cut[b + 1]].tobytes() for b in full], pa.binary()),
-        "ids": pa.array([None if ids is None else _planes(ids[cut[b] : cut[b + 1]]) for b in full], pa.binary())})
 
 
 def _least(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,30 +72,9 @@ def _summary(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np
     return h | more.astype(np.uint64), i
 
 
-def _hashes(packs: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(b.as_py(), np.uint64) for b in packs["hashes"]]
-
-
-def _replaced(packs: pa.Table, found: list[tuple[np.ndarray, np.ndarray | None]]) -> pa.Table:
-    """The rows of ``packs`` with other contents, without those that are empty now."""
-    new = pa.table({
-        "bucket": packs["bucket"], "part": packs["part"], "hashes": pa.array([h.tobytes() for h, _ in found], pa.binary()),
-        "ids": pa.array([None if i is None else _planes(i) for _, i in found], pa.binary())})
-    return new.filter(pa.array([len(h) > 0 for h, _ in found], pa.bool_()))
-
-
-def _shared(packs: pa.Table) -> pa.Table:
-    """Of each group's anchors, those that occur in more than one document of the corpus."""
-    lists = _hashes(packs)
-    every = np.sort(np.concatenate(lists))
-    plain = every & ~np.uint64(1)
-    twice = np.unique(np.concatenate((plain[1:][plain[1:] == plain[:-1]], plain[every != plain])))
-    return _replaced(packs, [(np.intersect1d(x & ~np.uint64(1), twice, assume_unique=True), None) for x in lists])
-
-
 def _earliest(packs: pa.Table) -> pa.Table:
     """For each group's passages, the first document that has them, if that matters there."""
-    lists = list(zip(_hashes(packs), [_numbers(b.as_py()) for b in packs["ids"]]))
+    lists = list(zip(hashes_of(packs), [numbers(b.as_py()) for b in packs["ids"]]))
     least_h, least_i, _ = _least(np.concatenate([h for h, _ in lists]) & ~np.uint64(1), np.concatenate([i for _, i in lists]))
     found = []
     for h, i in lists:
@@ -134,14 +82,14 @@ def _earliest(packs: pa.Table) -> pa.Table:
         least = least_i[np.searchsorted(least_h, plain)]
         needed = (least < i) | (h != plain)
         found.append((plain[needed], least[needed]))
-    return _replaced(packs, found)
+    return replaced(packs, found)
 
 
 def _passages(w, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the passages around shared anchors, and their hashes."""
     hashes, inside = w.sequences(LENGTH)
     at, anchor = _anchors(w)
-    hit = at[_member(anchor, known)]
+    hit = at[member(anchor, known)]
     near = np.zeros(len(w.hash) + 1, np.int32)
     near[: len(w.hash)] = np.bincount(np.maximum(hit - PERIOD + 1, 0), minlength=len(w.hash))
     near[1:] -= np.bincount(hit, minlength=len(w.hash)).astype(np.int32)
@@ -191,24 +139,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for _, w, _, doc in _texts(table.filter(pc.is_valid(table["id"]))):
             at, h = _anchors(w)
             found.append(_least(h, doc[at]))
-        return _packs(key[0].as_py(), _summary(found)[0], None, buckets)
+        return packs_of(key[0].as_py(), _summary(found)[0], None, buckets)
 
     def passages(key: tuple, table: pa.Table, packs: pa.Table) -> pa.Table:
-        known, found = np.sort(np.concatenate([np.zeros(0, np.uint64), *_hashes(packs)])), []
+        known, found = np.sort(np.concatenate([np.zeros(0, np.uint64), *hashes_of(packs)])), []
         for _, w, _, doc in _texts(table.filter(pc.is_valid(table["id"]))) if len(known) else ():
             at, h = _passages(w, known)
             found.append(_least(h, doc[at]))
-        return _packs(key[0].as_py() or 0, *_summary(found), buckets)
+        return packs_of(key[0].as_py() or 0, *_summary(found), buckets)
 
     def cut(key: tuple, table: pa.Table, packs: pa.Table) -> pa.Table:
-        known = np.concatenate([np.zeros(0, np.uint64), *_hashes(packs)])
-        first = np.concatenate([np.zeros(0, np.int64), *[_numbers(b.as_py()) for b in packs["ids"]]])
+        known = np.concatenate([np.zeros(0, np.uint64), *hashes_of(packs)])
+        first = np.concatenate([np.zeros(0, np.int64), *[numbers(b.as_py()) for b in packs["ids"]]])
         order, out = np.argsort(known), []
         known, first = known[order], first[order]
         for part, w, _, doc in _texts(table):
             hashes, inside = w.sequences(LENGTH)
             hashes = hashes & ~np.uint64(1)
-            at = _member(hashes, known)
+            at = member(hashes, known)
             at = at[inside[at]]
             at = at[first[np.searchsorted(known, hashes[at])] < doc[at]]
             cover = np.zeros(len(w.hash) + 1, np.int32)
@@ -224,8 +172,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     fields = [*rows.schema.fields[1:], *[T.StructField(c, t) for c, t in zip(added, (T.LongType(), T.LongType(), T.StringType()))]]
     empty = to_arrow_schema(T.StructType(fields)).empty_table()
     groups = rows.groupBy("part")
-    packs = groups.applyInArrow(anchors, _PACK).groupBy("bucket").applyInArrow(_shared, _PACK)
-    packs = groups.cogroup(packs.groupBy("part")).applyInArrow(passages, _PACK).groupBy("bucket").applyInArrow(_earliest, _PACK)
+    packs = groups.applyInArrow(anchors, hash_sets.SCHEMA).groupBy("bucket").applyInArrow(shared, hash_sets.SCHEMA)
+    packs = groups.cogroup(packs.groupBy("part")).applyInArrow(passages, hash_sets.SCHEMA).groupBy("bucket").applyInArrow(_earliest, hash_sets.SCHEMA)
     done = groups.cogroup(packs.groupBy("part")).applyInArrow(cut, T.StructType(fields))
     columns = {id_col: F.col("id").cast(docs.schema[id_col].dataType), text_col: F.col("text")} | {c: F.col(f"rest.`{c}`") for c in rest}
     return done.select(*[columns[c].alias(c) for c in docs.columns if c in columns], *[F.col(c) for c in added])
