@@ -9,7 +9,6 @@ two matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitwright.llm.words import one_array, slices
+from splitwright.llm.words import hold, one_array, slices
 
 #: N-grams of 1 to 4 bytes, hashed to this many places.
 LENGTHS, PLACES = (1, 2, 3, 4), 1 << 14
@@ -26,11 +25,20 @@ LENGTHS, PLACES = (1, 2, 3, 4), 1 << 14
 SAMPLE, LANDMARKS = 300, 40
 RIDGE = 1e-4
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter of any script; numbers such as ½ or Ⅷ are none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch of few texts each, since every text takes a row of ``PLACES`` numbers."""
+    return (s.slice(i, 128) for s in slices(batch) for i in range(0, len(s), 128))
+
+
 def _ngram_sets(texts: pa.Array) -> np.ndarray:
     """One row of 0 and 1 for each text: which hashed n-grams it has, A-Z taken as a-z."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -80,7 +88,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in _portions(batch):
                 packed = np.packbits(_ngram_sets(one_array(part["text"])).astype(bool), axis=1)
                 yield pa.record_batch({"lang": part["lang"], "draw": part["draw"], "sets": pa.array([x.tobytes() for x in packed], pa.binary())})
 
@@ -107,15 +115,16 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str | Col
     Whole texts count.  A text that is null or has no letter is ``und`` with score 0.  Of
     equally likely languages the first in alphabetical order is taken.
     """
-    rows = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("row"), F.col(text_col).alias("text"), has_letter(text_col).alias("letters"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by LANDMARKS for each language
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold()
         known = shared.value
         for batch in batches:
-            for part in (s.slice(i, 128) for s in slices(batch) for i in range(0, len(s), 128)):
+            for part in _portions(batch):
                 texts = one_array(part["text"])
-                letters = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()])
+                letters = part["letters"].to_numpy(zero_copy_only=False)
                 if known.languages:
                     scores = known.kernel(_ngram_sets(texts)) @ known.weights
                     best, top = scores.argmax(axis=1), np.clip(scores.max(axis=1), 0, 1)

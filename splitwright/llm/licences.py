@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitwright.llm.words import one_array, slices, words_of
+from splitwright.llm.words import hold, one_array, slices, words_of
 
 SHINGLE, CONTAINED, MISS = 5, 0.8, 1e-6
 #: Usual notices by SPDX identifier; pass others to look for more.  Of two versions' notices, neither
@@ -143,6 +143,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold()
         finder = _Finder(notices)
         for batch in batches:
             for part in slices(batch):

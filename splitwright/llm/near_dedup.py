@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitwright.llm.components import components
-from splitwright.llm.words import Words, mix, one_array, slices, words_of
+from splitwright.llm.words import Words, hold, mix, one_array, slices, words_of
 from splitwright.sources.storage import ensure_checkpoint_dir
 
 #: Trees, hashes along a tree, and the common prefix that makes neighbours candidates.  Of pairs
@@ -57,6 +57,7 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """``id``, ``n`` (shingles), ``same`` (a digest of the whole set) and ``signature`` of ``id`` and ``text``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold()
         for batch in batches:
             for part in slices(batch):
                 of, hashes = _sets(words_of(one_array(part["text"]), lower=True), size)

@@ -9,6 +9,7 @@ first, and every piece finds its place from its rank within its length class.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from splitwright.llm.words import one_array, slices
+from splitwright.llm.words import hold, one_array, slices
 from splitwright.sources.storage import ensure_checkpoint_dir
 
 #: Length classes of a sequence.  A piece counts as long as its class allows.
@@ -50,7 +51,8 @@ class _Ids(dict):
         """
         mark = word[-1] if len(word) > 1 and word[-1] in ".,!?|" else ""
         letters = word[:-1] if mark else word
-        return (letters.lower(), mark) if letters.isalpha() and "Σ" not in letters else ("", "")
+        lower = letters.lower()  # İ gives a combining dot, which belongs with the mark
+        return (lower, mark) if lower.isalpha() and "Σ" not in letters else ("", "")
 
     def learn(self, words: set[str]) -> None:
         """Ids of many new words at once: ``TOGETHER`` as one text, cut after the tokens that end a word."""
@@ -72,9 +74,6 @@ class _Ids(dict):
         return found
 
 
-_ids: dict[str, _Ids] = {}
-
-
 def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, id_col: str = "doc_id", text_col: str = "text",
                     remembered: int = REMEMBERED) -> DataFrame:
     """The pieces of every document: ``id_col``, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens``.
@@ -83,15 +82,14 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, i
     ``end_id``; a null or empty text has that id alone.
     """
     rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).alias("text"))
+    name = f"ids {hashlib.sha256(tokenizer.encode()).hexdigest()}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _ids:
-            _ids.clear()
-            _ids[tokenizer] = _Ids(Tokenizer.from_str(tokenizer))
+        known = hold(name, lambda: _Ids(Tokenizer.from_str(tokenizer)))
         end, size = int(end_id).to_bytes(4, "little"), 4 * length
         for batch in batches:
             for part in slices(batch):
-                known, found = _ids[tokenizer], []
+                found = []
                 if len(known) > remembered:
                     known.clear()
                 words = [(t or "").replace("\n", " ").split(" ") for t in one_array(part["text"]).to_pylist()]

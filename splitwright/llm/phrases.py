@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitwright.llm.words import Words, lower_case, mix, one_array, slices, words_of
+from splitwright.llm.words import Words, hold, lower_case, mix, one_array, slices, words_of
 from splitwright.sources.storage import run_dir
 
 SHARDS = 3
@@ -78,6 +78,7 @@ def _count_step(shard: DataFrame, ready: np.ndarray, step: int, longest: int) ->
     shared = _share(shard, ready)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold()
         when, found, rows = np.frombuffer(zlib.decompress(shared.value), np.uint8), [], 0
         for part in (s for batch in batches for s in slices(batch)):
             before = None

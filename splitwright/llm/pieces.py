@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitwright.llm.words import one_array, slices
+from splitwright.llm.words import hold, one_array, slices
 
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
@@ -186,13 +186,6 @@ def encode_and_decode(docs: DataFrame, model: bytes, keep: list[str], text_col:
     return found.select(*[F.col(f"row.`{c}`") for c in keep], "ids", "decoded")
 
 
-_codecs: dict[str, PieceCodec] = {}
-
-
 def _codec(model: bytes) -> PieceCodec:
     """One codec for each worker process, which later tasks use again."""
-    key = hashlib.sha256(model).hexdigest()
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = PieceCodec(model)
-    return _codecs[key]
+    return hold(f"pieces {hashlib.sha256(model).hexdigest()}", lambda: PieceCodec(model))

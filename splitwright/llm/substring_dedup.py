@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from splitwright.llm import hash_sets
 from splitwright.llm.hash_sets import hashes_of, member, numbers, packs_of, replaced, shared
-from splitwright.llm.words import one_array, slices, words_of
+from splitwright.llm.words import hold, one_array, slices, words_of
 
 LENGTH = 13
 PERIOD, COVER = 7, (1, 2, 4)
@@ -135,6 +135,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.col(text_col).cast("string").alias("text"), F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in rest]).alias("rest"))
 
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
+        hold()
         found = []
         for _, w, _, doc in _texts(table.filter(pc.is_valid(table["id"]))):
             at, h = _anchors(w)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from splitwright.llm import hash_sets
-from splitwright.llm.words import mix, one_array, slices
+from splitwright.llm.words import hold, mix, one_array, slices
 from splitwright.sources.storage import run_dir
 
 #: Bytes of a leading token.
@@ -190,6 +190,7 @@ def remove_repeated_strings(docs: DataFrame, keep: list[str], length: int = 400,
     rows = docs.select(F.xxhash64(text_col, *keep).alias("text_key"), F.col(text_col).cast("string").alias("text"), F.struct(F.lit(0).alias("_"), *keep).alias("row"))
 
     def cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold()
         for part in (s for batch in batches for s in slices(batch)):
             first, second, text, at, windows = _suffixes(*_text_bytes(part), length)
             yield pa.record_batch({"first": first.view(np.int64), "second": second.view(np.int64), "text_key": part["text_key"].take(pa.array(text)), "at": at.astype(np.int32), "windows": windows.astype(np.int32)})

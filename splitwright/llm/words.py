@@ -7,7 +7,8 @@ by 64-bit hashes of those.  All functions work on one Arrow batch of texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -27,6 +28,26 @@ LONG = 64
 _BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
+_held: dict[str, object] = {}
+
+
+def hold(key: str | None = None, make: Callable[[], object] | None = None) -> object:
+    """What an operator keeps in a worker process from task to task, made when it isn't there.
+
+    A process serves many operators in turn, so it keeps one such thing at a time: whatever is asked for
+    next, or nothing (``key`` None), takes the place of what is there, and its memory goes back to the system.
+    """
+    if key not in _held:
+        if _held:
+            _held.clear()
+            gc.collect()
+            pa.system_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
+        if key is not None:
+            _held[key] = make()
+    return _held.get(key)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers, so that any part of them serves as a hash."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

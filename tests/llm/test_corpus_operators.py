@@ -21,7 +21,7 @@ from splitwright.llm import exact_dedup, language, licences, near_dedup, packing
 from splitwright.llm.components import components
 from splitwright.llm.queries import share_package
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score string, lang_pred int, n_words int, n_removed int, kept_sha256 string, id string"
 LOWER = {i: i + 32 for i in range(65, 91)}
 
 
@@ -49,7 +49,7 @@ def package(spark):
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(7 * i % 1009, t, None if i % 9 == 0 else "en", f"s{i % 3}", None, "own", None) for i, t in enumerate(made_up_texts())]
+    rows = [(7 * i % 1009, t, None if i % 9 == 0 else "en", f"s{i % 3}", None, "own", f"own {i}", i, i + 1, i + 2, f"sum {i}", f"id {i}") for i, t in enumerate(made_up_texts())]
     return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
 
 
@@ -150,6 +150,32 @@ def test_pieces_equal_the_library(docs, texts):
         assert np.frombuffer(r["ids"], "<u4").tolist() == ids and r["decoded"] == library.decode(ids)
 
 
+def test_packed_ids_of_any_characters_equal_the_library(spark):
+    rules, rng = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(), random.Random(2)
+    letters = [*"abcXYZ İıßΣσςéÅ.,!?|½²Ⅷ①-'_9", "\u0307", "\u0301", "\n", "ǅ", "字", "🙂", "\u00a0"]
+    rows = [(0, "İ! İx. Aİ, ΑΣ. ΑΣ!")] + [(i, "".join(rng.choices(letters, k=rng.randint(1, 40)))) for i in range(1, 1500)]
+    library = Tokenizer.from_str(rules)
+    want = {i: zlib.crc32(np.array(library.encode(t, add_special_tokens=False).ids + [2], "<u4").tobytes()) for i, t in rows}
+    assert {r["doc_id"]: r["ids_crc32"] for r in packing.cut_into_pieces(spark.createDataFrame(rows, "doc_id long, text string"), rules, 2, 4096).collect()} == want
+
+
+def test_words_with_mirrored_patterns_stay_apart(spark):
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    words = " ".join(f"w{k}" for k in range(12))  # two texts that differ in one word of 1024 letters, made up
+    docs = spark.createDataFrame([(1, f"{a} {words}"), (2, f"{b} {words}")], "doc_id long, text string")
+    assert [r["n_removed"] for r in substring_dedup.remove_repeated_passages(docs).collect()] == [0, 0]
+    assert len({r["component_id"] for r in near_dedup.near_duplicates(docs, 12, 90).collect()}) == 2
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(1, "½ ²", "en"), (2, "Ⅷ ①", "en"), (3, "12 !?", "en"), (4, "字", "en"), (5, "9 é", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.predict_language(docs, language.fit_languages(docs), ["doc_id"])
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {1: "und", 2: "und", 3: "und", 4: "en", 5: "en"}
+
+
 def test_packed_pieces_hold_every_id_once(docs, texts):
     rules = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
     library, sequences, seen = Tokenizer.from_str(rules), defaultdict(list), defaultdict(int)
@@ -245,9 +271,10 @@ def test_documents_without_any_language_label_stay(spark):
 
 def test_pipeline_stages_keep_the_columns(spark, docs, texts, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    stage = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    stage, own = spark.read.parquet(f"{tmp_path}/documents.parquet"), ["source", *docs.columns[5:]]
     for name, f in corpus_pipeline.STAGES[:-1]:
         f(spark, stage, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         before, stage = stage, spark.read.parquet(f"{tmp_path}/{name}")
         assert stage.columns == before.columns and 0 < stage.count() <= before.count()
+        assert stage.select("doc_id", *own).subtract(docs.select("doc_id", *own)).isEmpty()
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == stage.count()
