@@ -18,8 +18,10 @@ from splitwright.sources.storage import run_dir
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents without any letter, and fills in missing languages if labelled documents tell them."""
     share_package(spark)
-    found = language.predict_language(docs.where(F.col("text").rlike(r"\p{L}")), language.fit_languages(docs), docs.columns)
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED)))).select(*docs.columns)
+    whole = F.struct("*").alias("document")  # its columns stay apart from those that are added
+    found = language.predict_language(docs.where(language.has_letter("text")), language.fit_languages(docs), [whole])
+    lang = F.coalesce("document.lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED)))
+    return found.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -36,8 +38,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Without the passages that an earlier document has; a document may end up empty."""
     share_package(spark)
-    found = substring_dedup.remove_repeated_passages(docs)
-    return found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
+    found = substring_dedup.remove_repeated_passages(docs.select("doc_id", "text", rest))
+    size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars")).cast(docs.schema["n_chars"].dataType)
+    cut = F.col("document").withField("n_chars", size).withField("text", F.col("text")).alias("document")
+    return found.select(cut).select(*[F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
