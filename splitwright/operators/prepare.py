@@ -22,6 +22,7 @@ from splitwright.operators.ranking import (
     ordered_buckets,
     rank_with_offsets,
 )
+from splitwright.operators.selection import GATHER, values_at_ranks
 
 _STAT_FUNCTIONS = {
     "mean": F.avg,
@@ -82,48 +83,17 @@ def entity_stats(df: DataFrame, key: str, stats: Mapping[str, Sequence[str]]) ->
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000) -> DataFrame:
+def exact_medians(df: DataFrame, columns: Sequence[str], gather: int = GATHER) -> DataFrame:
     """One row with the exact median of every column (as double, null if it has no values).
 
-    Gathering every value of a column into one task does not scale, so the median is found
-    in two aggregate passes:
-
-    1. ``percentile_approx`` at ``0.5 -/+ 3 / accuracy`` gives two values ``lo`` and ``hi``
-       whose ranks are guaranteed to lie below and above the middle rank (its rank error
-       is at most ``n / accuracy``), along with the count ``n``;
-    2. rows below ``lo`` and at ``lo`` are counted, and only the values strictly between
-       the two (at most about ``8 n / accuracy``, however many rows tie at either bound) are
-       gathered and sorted; the middle one or two are read off at their rank.  If both
-       bounds are equal, that value is the median and nothing is gathered.
-
-    The two bounds per column are scalars embedded in the second pass as literals.
-
-    The result is the mean of the two middle values, as an exact median should be.
+    The median is the mean of the two middle values, which :func:`.values_at_ranks` selects
+    in a few aggregate passes; at most ``gather`` values are ever held together.
     """
     cast = {c: F.col(c).cast("double") for c in columns}
-    p_lo, p_hi = max(0.0, 0.5 - 3.0 / accuracy), min(1.0, 0.5 + 3.0 / accuracy)
-    bounds = df.agg(*[F.percentile_approx(cast[c], [p_lo, p_hi], accuracy).alias(c) for c in columns]).first()
-    second = []
-    for i, c in enumerate(columns):
-        lo, hi = bounds[c] if bounds[c] else (None, None)
-        inside = (cast[c] > F.lit(lo)) & (cast[c] < F.lit(hi)) if lo is not None and lo < hi else F.lit(False)
-        second += [F.count(cast[c]).alias(f"_n{i}"),
-                   (F.count_if(cast[c] < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"_below{i}"),
-                   (F.count_if(cast[c] == F.lit(lo)) if lo is not None else F.lit(0)).alias(f"_at{i}"),
-                   F.array_sort(F.collect_list(F.when(inside, cast[c]))).alias(f"_w{i}")]
-    window = df.agg(*second)
-    out = []
-    for i, c in enumerate(columns):
-        n, below, at, w = F.col(f"_n{i}"), F.col(f"_below{i}"), F.col(f"_at{i}"), F.col(f"_w{i}")
-        lo, hi = (F.lit(v).cast("double") for v in (bounds[c] or (None, None)))
-
-        def ranked(rank: Column) -> Column:
-            k = (rank - below - at).cast("int")
-            return F.when(k < 0, lo).otherwise(F.coalesce(F.get(w, k), hi))
-
-        value = (ranked(F.call_function("div", n - 1, F.lit(2))) + ranked(F.call_function("div", n, F.lit(2)))) / 2
-        out.append(F.when(n > 0, value).cast("double").alias(c))
-    return window.select(*out)
+    _, found = values_at_ranks(df, cast, lambda n: [(c, r) for c in columns for r in sorted({(n[c] - 1) // 2, n[c] // 2}) if n[c]], gather)
+    middle = {c: [t.value for t in found if t.column == c] for c in columns}
+    row = tuple(sum(middle[c]) / len(middle[c]) if middle[c] else None for c in columns)
+    return df.sparkSession.createDataFrame([row], T.StructType([T.StructField(c, T.DoubleType()) for c in columns]))
 
 
 def median_table(

@@ -27,9 +27,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from splitwright.operators.ranking import (
     BUCKET,
@@ -44,6 +47,7 @@ from splitwright.operators.ranking import (
     rank_with_offsets,
     with_digest_bucket,
 )
+from splitwright.operators.selection import values_at_ranks
 
 SPLIT = "split"
 FOLD = "fold"
@@ -268,6 +272,57 @@ def sequential_split_counts(df: DataFrame, train: float | Fraction = 0.8, val: f
         F.struct(F.lit(s).alias(SPLIT), F.lit(i).cast("int").alias(FOLD), n.cast("long").alias("n")) for s, i, n in parts]))).where("n > 0")
 
 
+def _parts_of(n: int, train: Fraction, val: Fraction, k: int) -> tuple[int, int, int]:
+    """Rows of train and val, and of each fold but the last, of a sequence of ``n`` rows."""
+    train_n = n * train.numerator // train.denominator
+    return train_n, n * val.numerator // val.denominator, train_n // k
+
+
+def _cut_keys(df: DataFrame, order_by: Sequence[str], train: Fraction, val: Fraction, k: int) -> tuple[int, dict[int, tuple]] | None:
+    """Number of rows, and the order key of the row at each place where a fold or part begins.
+
+    None if such a place lies between rows with the same key.
+    """
+    wanted, total = [], 0
+
+    def starts(counts) -> list[tuple[str, int]]:
+        nonlocal total
+        total = counts[""]
+        train_n, val_n, size = _parts_of(total, train, val, k)
+        return [("", at) for at in sorted({*(size * i for i in range(1, k) if size), train_n, train_n + val_n} - {0}) if at < total]
+
+    for i, name in enumerate(order_by):
+        if i == 0:
+            _, found = values_at_ranks(df, {"": F.col(name)}, starts)
+            wanted = [(t.rank, (t.value,), t.rank - t.before) for t in found]
+        else:  # among the rows that agree in the columns before
+            columns = {str(at): F.when(reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(order_by, key)]), F.col(name)) for at, key, _ in wanted}
+            _, found = values_at_ranks(df, columns, lambda _: [(str(at), rank) for at, _, rank in wanted])
+            wanted = [(at, (*key, t.value), rank - t.before) for (at, key, rank), t in zip(wanted, found)]
+        if not wanted:
+            break
+    return None if any(rank for *_, rank in wanted) else (total, {at: key for at, key, _ in wanted})
+
+
+def _labelled_by_cuts(df: DataFrame, order_by: Sequence[str], total: int, cuts: dict[int, tuple], train: Fraction, val: Fraction, k: int) -> DataFrame:
+    """Split and fold of every row by comparing its order key with the cut keys: no row moves."""
+    def before(at: int) -> Column:
+        """Whether a row comes before the place ``at``."""
+        if at >= total or at == 0:
+            return F.lit(at > 0)
+        earlier = F.lit(False)
+        for c, v in reversed(list(zip(order_by, cuts[at]))):
+            earlier = (F.col(c) < F.lit(v)) | ((F.col(c) == F.lit(v)) & earlier)
+        return earlier
+
+    train_n, val_n, size = _parts_of(total, train, val, k)
+    split = F.when(before(train_n), F.lit("train")).when(before(train_n + val_n), F.lit("val")).otherwise(F.lit("test"))
+    fold = F.lit(k)
+    for i in reversed(range(1, k) if size else ()):
+        fold = F.when(before(size * i), F.lit(i)).otherwise(fold)
+    return df.withColumns({SPLIT: split, FOLD: F.when(before(train_n), fold).cast("int")})
+
+
 def sequential_split(
     df: DataFrame,
     order_by: Sequence[str],
@@ -285,8 +340,17 @@ def sequential_split(
     ``size = train div k`` a training row's fold is ``min(r div size, k - 1) + 1``, or k for
     every training row when ``size`` is 0.  ``bucket_value`` must not decrease along the
     order (default: the first order column).
+
+    Only the rows where a part or fold begins are looked up (:mod:`.selection`); all others are
+    told by comparing with them, so no row moves.  Rows are ranked one by one if ``rank_col``
+    asks for it, if a cut falls between rows with the same order key, or if that isn't numeric.
     """
     tr, va = as_ratio(train), as_ratio(val)
+    if not rank_col and all(isinstance(df.schema[c].dataType, T.NumericType) for c in order_by):
+        rows = df.where(F.col(order_by[0]).isNotNull())
+        found = _cut_keys(rows, order_by, tr, va, k)
+        if found:
+            return _labelled_by_cuts(rows, order_by, *found, tr, va, k)
     keyed, offsets, total = ordered_buckets(df, order_by, bucket_value, buckets, task_rows)
     ranked = rank_with_offsets(keyed, offsets, (), list(order_by), _RANK, ORDER_KEYS).drop(*ORDER_KEYS)
     n = F.lit(total).cast("long")

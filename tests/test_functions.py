@@ -58,6 +58,6 @@ def test_exact_medians_match_brute_force(spark):
     values = [rng.randint(0, 50) for _ in range(5001)] + [None] * 7
     big = spark.createDataFrame([(v,) for v in values], "x int")
     want = statistics.median([v for v in values if v is not None])
-    assert exact_medians(big, ["x"], accuracy=100).first()["x"] == want
+    assert exact_medians(big, ["x"], gather=100).first()["x"] == want
     table = {r["feature"]: (r["median"], r["n_missing"]) for r in median_table(big, ["x"]).collect()}
     assert table == {"x": (want, 7)}
