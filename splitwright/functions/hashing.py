@@ -30,3 +30,14 @@ def digest_bucket(digest: Column, bits: int) -> Column:
         return F.lit(0).cast("long")
     prefix = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
     return F.shiftright(prefix, 32 - bits)
+
+
+def multiset_digest(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that tell multisets of rows apart whatever their order: the count, and the sums of two hashes.
+
+    The digests of parts add up to that of the whole.  Nulls count, also in which column they stand.
+    """
+    values = [F.col(f"`{c}`") for c in columns]
+    marked = [*values, *[v.isNull() for v in values]]
+    total = lambda *more: F.coalesce(F.sum(F.xxhash64(*more, *marked).cast("decimal(28,0)")), F.lit(0).cast("decimal(38,0)"))
+    return [F.count(F.lit(1)).alias("rows"), total().alias("digest"), total(F.lit("second")).alias("second_digest")]

@@ -31,6 +31,8 @@ from splitwright.sources.tables import table_path
 K = 10
 SEED = 42
 HISTOGRAM_LIMIT = 50
+#: Size of the bitmaps that Spark's ``bitmap_construct_agg`` makes.
+BITMAP_BITS = 32_768
 
 SUMMARY_SCHEMA = (
     "dataset string, task_type string, total_rows bigint, train_rows bigint, val_rows bigint, test_rows bigint, "
@@ -234,11 +236,17 @@ def class_distribution(val: DataFrame, label: str, text_label: bool, limit: int
     """Per client with any: its validation rows' label counts as a map.
 
     The map is built only for text labels or when the client's validation rows hold fewer
-    than ``limit`` distinct labels; those are counted first, so a continuous label is never
-    gathered into one group.
+    than ``limit`` distinct labels.  A bitmap of hashed labels, of fixed size for each task and
+    client, never shows more labels than there are: clients above the limit are left out before any
+    label moves, so a continuous one costs no more than its bitmaps.
     """
-    counts = val.groupBy("num_clients", "client_id", F.col(label).cast("string").alias("_label")).agg(
-        F.count(F.lit(1)).alias("_n"))
+    client = ["num_clients", "client_id"]
+    text = F.col(label).cast("string")
+    if not text_label:
+        slots = val.where(text.isNotNull()).groupBy(*client).agg(F.bitmap_count(F.bitmap_construct_agg(F.pmod(F.xxhash64(text), F.lit(BITMAP_BITS)))).alias("_slots"))
+        few = [F.struct(F.lit(r[0]), F.lit(r[1])) for r in slots.where(F.col("_slots") < limit).collect()]  # a row for each client at most
+        val = val.where(F.struct(*client).isin(few) if few else F.lit(False))
+    counts = val.groupBy(*client, text.alias("_label")).agg(F.count(F.lit(1)).alias("_n"))
     distinct = counts.where(F.col("_label").isNotNull()).groupBy("num_clients", "client_id").agg(
         F.count(F.lit(1)).alias("_distinct"))
     small = distinct if text_label else distinct.where(F.col("_distinct") < limit)
