@@ -138,15 +138,17 @@ def impute_median(
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(m[c]).cast("double")) for c in columns})
 
 
-def cap_rows(df: DataFrame, n: int, order_by: Sequence[str], bucket_value: Column | None = None,
-             buckets: int = DEFAULT_RANGE_BUCKETS, task_rows: int = DEFAULT_TASK_ROWS) -> DataFrame:
-    """Keep the first ``n`` rows in ``order_by`` order, without a single-task sort.
+def cap_rows(df: DataFrame, n: int, order_by: Sequence[str], buckets: int = DEFAULT_RANGE_BUCKETS, task_rows: int = DEFAULT_TASK_ROWS) -> DataFrame:
+    """Keep the first ``n`` rows in ``order_by`` order, without sorting them; rows without the leading value go.
 
-    Rows are counted per order-consistent range bucket of the leading order value; buckets
-    that start at or after rank ``n`` are dropped by the offsets join, so only the rows that
-    can survive the cap are ranked.
+    The leading value of the first row beyond the cap is selected.  Rows below it stay and rows
+    above it go as they are read; only those that share it are ranked by the other columns.
     """
-    keyed, offsets, _ = ordered_buckets(df, order_by, bucket_value, buckets, task_rows)
-    offsets = offsets.where(F.col(BUCKET_OFFSET) < n)
-    ranked = rank_with_offsets(keyed, offsets, (), list(order_by), "_cap_rank", ORDER_KEYS).drop(*ORDER_KEYS)
-    return ranked.where(F.col("_cap_rank") < n).drop("_cap_rank")
+    lead = F.col(order_by[0])
+    _, (beyond,) = values_at_ranks(df, {"": lead}, lambda _: [("", n)])
+    if beyond.value is None:
+        return df.where(lead.isNotNull())
+    keyed, offsets, _ = ordered_buckets(df.where(lead == F.lit(beyond.value)), order_by, None, buckets, task_rows)
+    ranked = rank_with_offsets(keyed, offsets.where(F.col(BUCKET_OFFSET) < n - beyond.before), (), list(order_by), "_cap_rank", ORDER_KEYS)
+    tied = ranked.where(F.col("_cap_rank") < n - beyond.before).select(*[F.col(f"`{c}`") for c in df.columns])
+    return df.where(lead < F.lit(beyond.value)).unionByName(tied)

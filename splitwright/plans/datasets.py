@@ -141,9 +141,10 @@ def stay_features_unfilled(spark: SparkSession, tables: str, keep: tuple[str, ..
     return labelled_stays(*[read_table(spark, tables, t) for t in ("ed_stays", "ed_vitals", "ed_triage")], keep=keep)
 
 
-def stay_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """The label of every row of the per-stay table, without building its features."""
-    return stay_features_unfilled(spark, tables).select("disposition")
+def stay_labels(spark: SparkSession, tables: str, cap: int | None = None) -> DataFrame:
+    """The label of every row of the per-stay table (the first ``cap`` by ``stay_id``), without building its features."""
+    rows = stay_features_unfilled(spark, tables).select("stay_id", "disposition")
+    return (rows if cap is None else cap_rows(rows, cap, ["stay_id"])).select("disposition")
 
 
 def stay_feature_medians(spark: SparkSession, tables: str, approx: bool = False) -> DataFrame:

@@ -9,8 +9,11 @@ the split settings are unchanged; otherwise it is written again as a new version
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timedelta
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,14 +21,14 @@ from pyspark.sql import types as T
 from splitwright.functions.parsing import is_decimal_text
 from splitwright.functions.percent import percent
 from splitwright.operators.audit import audit_export
-from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, cv_all_iterations, cv_iteration
+from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, cv_all_iterations, cv_iteration, union_folds
 from splitwright.plans.jobs import dataset_info as jobs_dataset_info
 from splitwright.operators.splits import stratified_split
 from splitwright.plans import datasets as ds
 from splitwright.plans.specs import DATASETS, ED_VISITS, DatasetSpec
 from splitwright.sources import export as X
 from splitwright.sources.file_tree import fold_file_listing, fold_files, read_fold_files, write_fold_files
-from splitwright.sources.storage import ensure_checkpoint_dir, fingerprint, list_dirs, run_dir, shared_dir
+from splitwright.sources.storage import ensure_checkpoint_dir, fingerprint, list_dirs, path_exists, run_dir, shared_dir
 from splitwright.sources.tables import table_path
 
 K = 10
@@ -53,13 +56,13 @@ def input_fingerprint(spark: SparkSession, tables: str, spec: DatasetSpec, seed:
 
 
 def export_dataset(spark: SparkSession, tables: str, spec: DatasetSpec, root: str, seed: int = SEED, k: int = K,
-                   client_counts: Sequence[int] = DEFAULT_CLIENT_COUNTS, commit: bool = True) -> X.ExportInfo:
+                   client_counts: Sequence[int] = DEFAULT_CLIENT_COUNTS, commit: bool = True, written_at: datetime | None = None) -> X.ExportInfo:
     """Prepare, split and fold one dataset and write it as a new committed export version."""
     prepared = spec.prepare(spark, tables)
     rows = spec.assign(prepared, seed=seed, k=k)
     return X.write_export(
         rows, root, spec.name, spec.task_type, spec.label, spec.key, spec.features(prepared.columns),
-        fingerprint=input_fingerprint(spark, tables, spec, seed), client_counts=client_counts, k=k, commit=commit,
+        fingerprint=input_fingerprint(spark, tables, spec, seed), client_counts=client_counts, k=k, commit=commit, written_at=written_at,
     )
 
 
@@ -78,27 +81,37 @@ def _summary_row(spec: DatasetSpec, info: X.ExportInfo | None, error: str | None
 def run_datasets(spark: SparkSession, tables: str, root: str | None = None,
                  specs: Iterable[DatasetSpec] = tuple(DATASETS.values()), resume: bool = False,
                  seed: int = SEED, k: int = K, client_counts: Sequence[int] = DEFAULT_CLIENT_COUNTS,
-                 check_files: bool = True) -> DataFrame:
+                 check_files: bool = True, together: int = 4) -> DataFrame:
     """Export every dataset and return one summary row per dataset.
 
+    ``together`` datasets run side by side, each in a scheduler pool of its own name, so that small
+    jobs fill the tasks that a large one leaves free.  With ``spark.scheduler.mode`` FAIR they
+    share the cluster evenly.
+
     A failing dataset is reported with status 'failed' and its error; the others go on.
     With ``resume``, a dataset whose committed export matches the current input and
     settings is kept, and every other dataset (missing, partly written, damaged or stale) is
     written again as a whole.  ``check_files`` counts the rows of every folder for that.
     """
     root = root or export_root(spark, tables)
-    out = []
-    for spec in specs:
+
+    def export(spec: DatasetSpec) -> tuple:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", spec.name)
         try:
             info = X.committed(spark, root, spec.name) if resume else None
             if not (resume and X.version_complete(spark, root, info, input_fingerprint(spark, tables, spec, seed),
                                                   client_counts, k)
                     and (not check_files or X.files_complete(spark, root, info))):
                 info = export_dataset(spark, tables, spec, root, seed, k, client_counts)
-            out.append(_summary_row(spec, info, None))
+            return _summary_row(spec, info, None)
         except Exception as e:  # one dataset's failure must not stop the others
-            out.append(_summary_row(spec, None, f"{type(e).__name__}: {e}"))
-    return spark.createDataFrame(out, SUMMARY_SCHEMA)
+            return _summary_row(spec, None, f"{type(e).__name__}: {e}")
+        finally:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
+
+    with ThreadPoolExecutor(together) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(export), spec) for spec in specs]
+        return spark.createDataFrame([j.result() for j in jobs], SUMMARY_SCHEMA)
 
 
 def ensure_exports(spark: SparkSession, tables: str, root: str | None = None) -> str:
@@ -173,6 +186,24 @@ def export_dataset_refresh(spark: SparkSession, tables: str, dataset: str = "gly
     return client_row_counts(spark, root)
 
 
+def clean_up_exports(spark: SparkSession, root: str, grace: timedelta = timedelta(days=7), now: datetime | None = None) -> DataFrame:
+    """Remove superseded exports that are older than ``grace``; one row for each export that any dataset has had.
+
+    ``rows`` are those that its files still hold.
+    """
+    X.remove_superseded(spark, root, grace, now)
+    frames, gone = [], []
+    for current in X.discover(spark, root):
+        for i, info in enumerate(X.history(spark, root, current.dataset), 1):
+            if path_exists(spark, X.version_dir(root, info.dataset, info.version)):
+                rows = X.read_export(spark, root, info).agg(F.count(F.lit(1)).alias("rows"))
+                frames.append(rows.select(F.lit(info.dataset).alias("dataset"), F.lit(i).alias("export_number"),
+                                          F.lit(info.version == current.version).alias("is_current"), F.lit(False).alias("removed"), "rows"))
+            else:
+                gone.append((info.dataset, i, False, True, 0))
+    return _union([*frames, spark.createDataFrame(gone, "dataset string, export_number int, is_current boolean, removed boolean, rows bigint")])
+
+
 def client_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every client of every configuration of every current dataset export."""
     frames = []
@@ -394,6 +425,16 @@ def flow_cv_all_iterations(spark: SparkSession, tables: str, num_clients: int =
     return cv_all_iterations(rows, k).select("iteration", "flow_id", "attack_type", "role")
 
 
+def power_stacked_folds(spark: SparkSession, tables: str, num_clients: int = 2, client_id: int = 2, folds: Sequence[int] = (3, 4, 5),
+                        root: str | None = None) -> DataFrame:
+    """Chosen local folds of one client's meter readings as one training table: by default the three latest blocks.
+
+    Only the folders of those folds are read.
+    """
+    rows = union_folds(_client_rows(spark, tables, "household_power", num_clients, client_id, root), folds)
+    return rows.drop("num_clients", "client_id", "split")
+
+
 def power_cv_iteration_sizes(spark: SparkSession, tables: str, k: int = K, root: str | None = None) -> DataFrame:
     """Local train and validate row counts of every blocked CV iteration of every client.
 

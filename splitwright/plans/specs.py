@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +104,19 @@ HOUSEHOLD_POWER = DatasetSpec(
     name="household_power", tables=("power_readings",), task_type=TIMESERIES, label="global_active_power",
     prepare=ds.power_readings_prepared, key=("reading_id",), order_by=("reading_id",),
 )
-ED_VISITS = DatasetSpec(
-    name="ed_visits", tables=("ed_stays", "ed_vitals", "ed_triage"), task_type=CLASSIFICATION, label="disposition",
-    prepare=ds.ed_stay_features, key=("stay_id",), tie_break=("acuity",), key_unique=False,
-    labels=ds.stay_labels, schema=ds.stay_features_unfilled,
-)
+
+
+def ed_visits(cap: int | None = None) -> DatasetSpec:
+    """The emergency visits: all labelled stays, or the first ``cap`` by ``stay_id``."""
+    return DatasetSpec(
+        name="ed_visits", tables=("ed_stays", "ed_vitals", "ed_triage"), task_type=CLASSIFICATION, label="disposition",
+        prepare=partial(ds.ed_stay_features, cap=cap), key=("stay_id",), tie_break=("acuity",), key_unique=False,
+        labels=partial(ds.stay_labels, cap=cap), schema=ds.stay_features_unfilled,
+    )
+
+
+#: As published: at most 100,000 rows.
+ED_VISITS = ed_visits(ds.STAY_ROW_CAP)
 
 DATASETS: dict[str, DatasetSpec] = {s.name: s for s in (NET_FLOWS, GLYPHS, HOUSEHOLD_POWER, ED_VISITS)}
 CLASSIFICATION_DATASETS = tuple(s for s in DATASETS.values() if s.stratified)

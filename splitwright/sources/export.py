@@ -15,7 +15,7 @@ folder and becomes current only when its commit file appears, so
   and a restart replaces;
 * an executor lost during the write only costs the retry of its tasks.
 
-Superseded versions stay on disk until the owner of the storage removes them.
+Superseded versions stay on disk until :func:`remove_superseded` is called.
 
 ``val`` and ``test`` rows are written with ``local_fold=0`` (a null partition value would
 become a placeholder folder name) and read back as null.  Folds without rows have no
@@ -27,6 +27,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,10 @@ from pyspark.sql import functions as F
 
 from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, client_sweep, local_fold
 from splitwright.sources.storage import ensure_checkpoint_dir, list_files, new_run_id, path_exists, read_text_file
-from splitwright.sources.storage import list_dirs, write_text_file
+from splitwright.sources.storage import list_dirs, remove_dir, write_text_file
+
+#: Folders of the versions that this process has written: no other is ever removed.
+_written: set[str] = set()
 
 PARTITIONS = ("num_clients", "client_id", "split", "local_fold")
 MANIFEST = "_manifest.json"
@@ -57,6 +61,7 @@ class ExportInfo:
     train_rows: int
     val_rows: int
     test_rows: int
+    written_at: str = ""
 
     @property
     def total_rows(self) -> int:
@@ -109,6 +114,7 @@ def write_export(
     k: int = 10,
     commit: bool = True,
     rows_per_file: int = 2_000_000,
+    written_at: datetime | None = None,
 ) -> ExportInfo:
     """Write one dataset's client export as a new version and commit it.
 
@@ -129,6 +135,7 @@ def write_export(
     stable = assigned.checkpoint(eager=True)
     version = new_run_id()
     target = version_dir(root, dataset, version)
+    _written.add(target)
 
     counts = {(r["split"], r["fold"]): int(r["rows"]) for r in
               stable.groupBy("split", "fold").agg(F.count(F.lit(1)).alias("rows")).collect()}
@@ -153,18 +160,45 @@ def write_export(
         dataset=dataset, version=version, task_type=task_type, label=label, key=tuple(key),
         features=tuple(features), k=k, client_counts=tuple(client_counts), fingerprint=fingerprint,
         train_rows=totals["train"], val_rows=totals["val"], test_rows=totals["test"],
+        written_at=(written_at or datetime.now(timezone.utc)).isoformat(),
     )
     if commit:
         write_text_file(spark, f"{dataset_dir(root, dataset)}/{COMMITS}/{version}.json", info.to_json())
     return info
 
 
+def _commits(spark: SparkSession, root: str, dataset: str) -> list[str]:
+    return sorted(p for p, _ in list_files(spark, f"{dataset_dir(root, dataset)}/{COMMITS}", ".json"))
+
+
 def committed(spark: SparkSession, root: str, dataset: str) -> ExportInfo | None:
     """The current (latest committed) export of ``dataset``, or None."""
-    commits = sorted(p for p, _ in list_files(spark, f"{dataset_dir(root, dataset)}/{COMMITS}", ".json"))
-    if not commits:
-        return None
-    return ExportInfo.from_json(read_text_file(spark, commits[-1]))
+    commits = _commits(spark, root, dataset)
+    return ExportInfo.from_json(read_text_file(spark, commits[-1])) if commits else None
+
+
+def history(spark: SparkSession, root: str, dataset: str) -> list[ExportInfo]:
+    """Every committed export of ``dataset`` in order of writing, removed ones included; the last is current."""
+    return [ExportInfo.from_json(read_text_file(spark, c)) for c in _commits(spark, root, dataset)]
+
+
+def remove_superseded(spark: SparkSession, root: str, grace: timedelta = timedelta(days=7), now: datetime | None = None) -> list[ExportInfo]:
+    """Remove the files of superseded exports written longer than ``grace`` ago, and return those exports.
+
+    The current export of each dataset stays however old it is, and so do younger ones, which someone may still
+    read, versions that were never committed, and all other files.  Commit records stay as the dataset's
+    history.  Only versions that this process wrote are removed: those of earlier runs are left to the owner
+    of the storage, who finds them with :func:`history`.
+    """
+    latest, removed = (now or datetime.now(timezone.utc)) - grace, []
+    for current in discover(spark, root):
+        for info in history(spark, root, current.dataset)[:-1]:
+            target = version_dir(root, info.dataset, info.version)
+            if target in _written and datetime.fromisoformat(info.written_at) < latest:
+                remove_dir(spark, target)
+                _written.discard(target)
+                removed.append(info)
+    return removed
 
 
 def discover(spark: SparkSession, root: str) -> list[ExportInfo]:

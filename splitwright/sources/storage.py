@@ -89,6 +89,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process has written, with all it holds."""
+    p, fs = filesystem(spark, path)
+    fs.delete(p, True)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file (fails if it exists)."""
     p, fs = filesystem(spark, path)
