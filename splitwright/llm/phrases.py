@@ -20,7 +20,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +34,8 @@ SLOT_BITS = 24
 NEVER = 250
 #: Different phrases that a task gathers before it passes their counts on.
 GATHERED = 500_000
+#: Tasks in which a frequent phrase is first looked for, to get its words.
+NAMING_TASKS = 8
 #: Up to so many languages, their totals go to every task.
 FEW = 100_000
 _END = np.zeros(256, bool)
@@ -133,20 +135,26 @@ def _named(langs: pa.Array, length: int, phrases: np.ndarray, words: list[str])
     return pa.record_batch({"lang": langs, "length": np.full(len(langs), length, np.int32), "phrase": phrases.view(np.int64), "words": pa.array(words, pa.string())})
 
 
-def _names(docs: DataFrame, wanted: np.ndarray, longest: int) -> DataFrame:
-    """``lang``, ``length``, ``phrase`` and ``words`` of the phrases in the ``wanted`` slots, about once for each task."""
-    shared = _share(docs, wanted)
+def _names(docs: DataFrame, frequent: np.ndarray, wanted: np.ndarray, longest: int, everywhere: bool) -> DataFrame:
+    """``lang``, ``length``, ``phrase`` and ``words`` of phrases in the ``wanted`` slots, which are some of the ``frequent`` ones.
+
+    Each phrase is looked for in about ``NAMING_TASKS`` tasks, unless ``everywhere``.
+    """
+    shared = _share(docs, frequent.astype(np.uint8) + wanted)
+    deal = 1 if everywhere else max(1, docs.rdd.getNumPartitions() // NAMING_TASKS)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, known = np.frombuffer(zlib.decompress(shared.value), bool), np.zeros(0, np.uint64)
+        held, known = np.frombuffer(zlib.decompress(shared.value), np.uint8), np.zeros(0, np.uint64)
+        own = np.uint64(TaskContext.get().partitionId() % deal)
         for part in (s for batch in batches for s in slices(batch)):
             langs = one_array(part["lang"]).unique()
             yield _named(langs, 0, np.array([_seed(x) for x in langs.to_pylist()], np.uint64), [""] * len(langs))
             for length, w, hashes, inside in _phrases(part, longest):
-                likely = inside & held[_slots(hashes)]
+                there = held[_slots(hashes)]
+                likely = inside & (there > 0)
                 if length > 1:  # both shorter phrases are frequent too
                     likely &= before[:-1] & before[1:]
-                at, before = np.flatnonzero(likely), likely
+                at, before = np.flatnonzero(likely & (there > 1) & (hashes % np.uint64(deal) == own)), likely
                 new, first = np.unique(hashes[at], return_index=True)
                 fresh = ~np.isin(new, known, assume_unique=True)
                 at, new, text = at[first[fresh]], new[fresh], lower_case(w.data).tobytes()
@@ -186,8 +194,16 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
             ready = np.where(fresh, np.uint8(step), ready)
             changed = step
     frequent = counts.select("length", "phrase", "count")
-    names = _names(texts.select("lang", "text"), _slots_of(frequent), longest)
-    return stored(names.join(frequent, ["length", "phrase"]).select("lang", "length", "words", "count"), "frequent")
+    held, left, named = _slots_of(frequent), frequent, None
+    # A frequent phrase is mostly found in the first shard; the others are read only for what is left.
+    for k, shard in enumerate([*range(SHARDS), 0]):
+        names = _names(texts.where(F.col("shard") == shard).select("lang", "text"), held, _slots_of(left), longest, k > 0)
+        new = stored(names.join(left, ["length", "phrase"]), f"names_{k}")
+        named = new if named is None else named.unionByName(new)
+        left = left.join(new, ["length", "phrase"], "left_anti")
+        if left.isEmpty():
+            break
+    return named.select("lang", "length", "words", "count")
 
 
 def _whole(x: str | Column) -> Column:
