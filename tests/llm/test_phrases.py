@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from splitwright.llm import phrases
 from splitwright.llm.queries import share_package
 
@@ -34,7 +36,9 @@ def plain_collocations(rows, least, most):
     return {(lang, i, p.decode(), -a, left, right, n[lang], -s) for lang, x in ranked.items() for i, (s, a, p, left, right) in enumerate(sorted(x)[:most], 1)}
 
 
-def test_phrases_equal_those_of_plain_counting(spark):
+@pytest.mark.parametrize("naming_tasks", [phrases.NAMING_TASKS, 1])
+def test_phrases_equal_those_of_plain_counting(spark, monkeypatch, naming_tasks):
+    monkeypatch.setattr(phrases, "NAMING_TASKS", naming_tasks)
     share_package(spark)
     rng = random.Random(4)
     vocabulary = ["on", "the", "Other", "hand", "ÄÖ", "é", "x" * 70, "a b", "1", "of"]
