@@ -47,7 +47,7 @@ from splitwright.operators.ranking import (
     rank_with_offsets,
     with_digest_bucket,
 )
-from splitwright.operators.selection import values_at_ranks
+from splitwright.operators.selection import GATHER, values_at_ranks
 
 SPLIT = "split"
 FOLD = "fold"
@@ -295,6 +295,14 @@ def _cut_keys(df: DataFrame, order_by: Sequence[str], train: Fraction, val: Frac
         if i == 0:
             _, found = values_at_ranks(df, {"": F.col(name)}, starts)
             wanted = [(t.rank, (t.value,), t.rank - t.before) for t in found]
+            if wanted and len(order_by) > 1:
+                values = sorted({t.value for t in found})
+                tied = df.where(F.col(name).isin(values)).select(*order_by).limit(GATHER + 1).collect()
+                if len(tied) <= GATHER and not any(None in r for r in tied):  # few enough to be sorted here
+                    rows = {v: sorted(tuple(r) for r in tied if r[0] == v) for v in values}
+                    keys = [(at, rows[v], rank) for at, (v,), rank in wanted]
+                    wanted = [(at, own[rank], rank - own.index(own[rank])) for at, own, rank in keys]
+                    break
         else:  # among the rows that agree in the columns before
             columns = {str(at): F.when(reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(order_by, key)]), F.col(name)) for at, key, _ in wanted}
             _, found = values_at_ranks(df, columns, lambda _: [(str(at), rank) for at, _, rank in wanted])

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from splitwright.operators import splits
 from splitwright.operators.selection import values_at_ranks
 from splitwright.operators.splits import sequential_split
 
@@ -26,11 +27,12 @@ def test_selected_values_are_those_of_the_sorted_column(spark, gather):
         assert t.value == want and (want is None or t.before == values[c].index(want))
 
 
-@pytest.mark.parametrize("n", [0, 1, 9, 12, 109, 2500])
-def test_cut_points_give_the_places_of_a_sorted_list(spark, n):
+@pytest.mark.parametrize("n, gather", [(0, splits.GATHER), (1, splits.GATHER), (12, splits.GATHER), (109, splits.GATHER), (2500, splits.GATHER), (109, 3)])
+def test_cut_points_give_the_places_of_a_sorted_list(spark, monkeypatch, n, gather):
+    monkeypatch.setattr(splits, "GATHER", gather)  # rows that share a time are then too many to sort at once
     rng = random.Random(n)
     rows = [(rng.choice([3, 3, 3, 8, i]), i, f"r{i}") for i in range(n)]
-    split = sequential_split(spark.createDataFrame(rows, "t long, id long, name string").repartition(5), ["t", "id"])
+    split = splits.sequential_split(spark.createDataFrame(rows, "t long, id long, name string").repartition(5), ["t", "id"])
     train, val = n * 8 // 10, n // 10
     want = [(r[2], *(("train", min(i // (train // 10), 9) + 1 if train >= 10 else 10) if i < train else ("val" if i < train + val else "test", None))) for i, r in enumerate(sorted(rows))]
     assert sorted((r["name"], r["split"], r["fold"]) for r in split.collect()) == sorted(want)
