@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, with vectors in buckets of similar length.
 
 Vectors are range-partitioned by length, longest first.  The bucket of the longest gives
-each query a first threshold.  For any other bucket the threshold becomes a local one on the
+each query a first threshold, and a query is sent only to the buckets whose greatest length can
+still reach it.  There the threshold becomes a local one on the
 cosine: beyond 1 the bucket is skipped; if it is high, the query's largest coordinate rules out
 most vectors; if it is low, only their length does.  Products of what is left are computed
 in full, so the result is exact.
@@ -79,7 +80,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     n = rows.count()
     buckets = max(-(-n // BUCKET), min(int(spark.conf.get("spark.sql.shuffle.partitions")), n // 512))
     cuts, _, _ = splitters(rows, ["shortness", "id"], "size", buckets)
-    asked = rows.where("is_query").select("id", "vector", "dimension")
+    asked = rows.where("is_query").select("id", "vector", "dimension", "shortness")
     blocks = max(1, -(-asked.count() // BLOCK))
 
     bucketed = rows.select("id", "vector", "dimension", range_of(rows, ["shortness", "id"], cuts).alias("bucket"))
@@ -87,14 +88,18 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     tile = ["dimension", "bucket", "block"]
 
-    def against(first: int, last: int, queries: DataFrame) -> DataFrame:
-        spread = queries.withColumn("bucket", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        spread = spread.select(*[F.col(c).alias(c) for c in spread.columns])  # both sides come from one table
-        return sides.where(F.col("bucket").between(first, last)).groupBy(*tile).cogroup(spread.groupBy(*tile)).applyInArrow(_search(k), _FOUND)
+    def against(first: int, last: Column, queries: DataFrame) -> DataFrame:
+        spread = queries.where(last >= first).withColumn("bucket", F.explode(F.sequence(F.lit(first), last)))
+        spread = spread.select(*[F.col(c).alias(c) for c in ("id", "vector", "least", *tile)])  # both sides come from one table
+        return sides.where(F.col("bucket") >= first if first else F.col("bucket") == 0).groupBy(*tile).cogroup(spread.groupBy(*tile)).applyInArrow(_search(k), _FOUND)
 
-    found = against(0, 0, asked.withColumn("least", F.lit(None).cast("double")))
+    found = against(0, F.lit(0), asked.withColumn("least", F.lit(None).cast("double")))
     if cuts:
         least = found.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).cast("double").alias("least"))
-        found = found.unionByName(against(1, len(cuts), asked.join(least, F.col("id") == F.col("query_id"), "left").drop("query_id")))
+        asked = asked.join(least, F.col("id") == F.col("query_id"), "left").drop("query_id")
+        # Length times length must reach the threshold; the longest vector of a bucket is its splitter or shorter.
+        needed = asked.select("*", (F.try_divide(F.pow("least", F.lit(2)), "shortness") * (1 - 1e-9)).alias("needed"), F.lit((1 << 63) - 1).alias("last_id"))
+        last = F.when(F.col("least") > 0, range_of(needed, ["needed", "last_id"], cuts)).otherwise(len(cuts))
+        found = found.unionByName(against(1, last, needed))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
