@@ -5,12 +5,14 @@ shingles, s being the power of two from m on.  Windows and notices meet if they
 of the bands; their number follows from the least possible similarity, so that a notice is
 missed with a probability of at most ``MISS``.  What is retrieved is then verified exactly: the
 window must contain ``CONTAINED`` of the notice's shingles.  A notice of fewer than ``SHINGLE``
-words is one shingle of its own length.
+words is one shingle of its own length.  Where found notices overlap, the one stays that explains
+most: the most shingles that are there, less those that are missing.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,34 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitwright.llm.licence_notices import NOTICES
 from splitwright.llm.words import hold, one_array, slices, words_of
 
 SHINGLE, CONTAINED, MISS = 5, 0.8, 1e-6
-#: Usual notices by SPDX identifier; pass others to look for more.  Of two versions' notices, neither
-#: may hold ``CONTAINED`` of the other.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
-                   "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "MIT": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "GPL-2.0": ["GNU General Public License, version 2",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"],
-    "GPL-3.0": ["GNU General Public License, version 3",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1",
-                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3",
-                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3",
-                 "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
-    "CC0-1.0": ["CC0 1.0", "the person who associated a work with this deed has dedicated the work to the public domain"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
-}
 #: Punctuation stands between words: letters, digits and bytes of other scripts make them.
 _APART = np.ones(256, bool)
 _APART[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -58,6 +36,11 @@ def _band(hashes: np.ndarray, k: int) -> np.ndarray:
     return (x ^ (x >> np.uint32(15))) * np.uint32(0xC2B2AE35)
 
 
+def _characters(data: np.ndarray) -> int:
+    """Characters in bytes of UTF-8: all but continuation bytes begin one."""
+    return int(np.count_nonzero((data & 0xC0) != 0x80))
+
+
 class _Finder:
     def __init__(self, notices: dict[str, list[str]]):
         self.notices, self.classes = [], defaultdict(list)
@@ -67,9 +50,9 @@ class _Finder:
                 size = min(SHINGLE, len(words.hash))
                 if not size:
                     raise ValueError(f"a notice of {name} has no word to look for: {text!r}")
-                found, place = np.unique(words.sequences(size)[0], return_index=True)
+                found, place, times = np.unique(words.sequences(size)[0], return_index=True, return_counts=True)
                 self.classes[size, 1 << (len(found) - 1).bit_length()].append(len(self.notices))
-                self.notices.append((name, found, place))
+                self.notices.append((name, found, np.where(times == 1, place, -1)))
         self.sizes = sorted({size for size, _ in self.classes})
 
     def bands(self, size: int, s: int) -> int:
@@ -85,14 +68,16 @@ class _Finder:
         found = set()
         if not len(hashes):
             return found
-        for s, members in ((s, members) for (n, s), members in self.classes.items() if n == size):
-            starts = np.arange(0, len(hashes), s)
-            for k in range(self.bands(size, s)):
-                value = _band(hashes, k)
-                block = np.minimum.reduceat(value, starts) if s > 1 else value
-                window = np.minimum(block, np.append(block[1:], block[-1])) if s > 1 else block
-                for t in members:
-                    found.update((t, int(w) * s) for w in np.flatnonzero(window == _band(self.notices[t][1], k).min()))
+        classes = sorted((s, self.bands(size, s), members) for (n, s), members in self.classes.items() if n == size)
+        for k in range(max(bands for _, bands, _ in classes)):
+            block, width = _band(hashes, k), 1
+            for s, bands, members in classes:
+                if s > width:
+                    block, width = np.minimum.reduceat(block, np.arange(0, len(block), s // width)), s
+                if k < bands:
+                    window = np.minimum(block, np.append(block[1:], block[-1])) if s > 1 else block
+                    for t in members:
+                        found.update((t, int(w) * s) for w in np.flatnonzero(window == _band(self.notices[t][1], k).min()))
         return found
 
     def find(self, texts: pa.Array) -> list[tuple[int, str, float, int, int]]:
@@ -108,22 +93,24 @@ class _Finder:
                 for d in np.unique(doc[hit]):  # a window may reach into the next text
                     own = hit[doc[hit] == d]
                     # Where the notice goes back, another copy begins; one in another order is taken as a whole.
-                    back = np.flatnonzero(np.diff(place[np.searchsorted(notice, hashes[own])]) <= 0) + 1
+                    order = place[np.searchsorted(notice, hashes[own])]
+                    once = np.flatnonzero(order >= 0)  # shingles that the notice repeats don't tell
+                    back = once[1:][np.diff(order[once]) <= 0]
                     copies = [x for x in np.split(own, back) if len(x) / len(notice) >= CONTAINED]
                     for copy in copies or [own]:
                         share = len(np.unique(hashes[copy])) / len(notice)
                         if share >= CONTAINED:
-                            span = (int(copy[0]), int(copy[-1]) + size)
-                            best[int(d), t, span[0]] = max(best.get((int(d), t, span[0]), (0.0, 0)), (share, span[1]))
-        found, until = [], {}
-        for (d, t, a), (share, b) in sorted(best.items()):
-            if a >= until.get((d, t), 0):  # overlapping windows see one notice several times
-                until[d, t] = b
-                text = w.data[: w.end[b - 1]].tobytes()
-                before = int(w.start[w.first[d]])
-                lead = len(texts[d].as_py().encode()) and self._lead(texts[d].as_py())
-                start = lead + len(text[before : w.start[a]].decode())
-                found.append((d, self.notices[t][0], share, start, start + len(text[w.start[a] :].decode())))
+                            a, b = int(copy[0]), int(copy[-1]) + size
+                            best[int(d), t, a] = max(best.get((int(d), t, a), (0, 0.0, 0)), (round((2 * share - 1) * len(notice)), share, b))
+        found, taken = [], defaultdict(list)
+        for (d, t, a), (_, share, b) in sorted(best.items(), key=lambda x: (-x[1][0], -x[1][1], x[0])):
+            spans = taken[d]
+            k = bisect(spans, (a, b))
+            if (k == 0 or spans[k - 1][1] <= a) and (k == len(spans) or b <= spans[k][0]):
+                spans.insert(k, (a, b))
+                first, start, end = w.start[w.first[d]], w.start[a], w.end[b - 1]
+                lead, size = self._lead(texts[d].as_py()) + _characters(w.data[first:start]), _characters(w.data[start:end])
+                found.append((d, self.notices[t][0], share, lead, lead + size))
         return found
 
     @staticmethod
@@ -136,8 +123,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Every licence notice in every whole text: ``id_col``, ``licence``, ``contained``, ``start`` and ``end``.
 
     ``contained`` is the share of the notice's five-word shingles that are there (0.8 or more), case and
-    punctuation aside; ``start`` and ``end`` are characters of the text, counted from 0.  Null and empty texts
-    have none.  Notices of fewer than five words are looked for as a whole; one without any word is an error.
+    punctuation aside; where notices overlap, the one that explains most is reported.  ``start`` and ``end``
+    are characters of the text, counted from 0.  Null and empty texts have none.  Notices of fewer than five words are looked for as a whole; one without any word is an error.
     """
     _Finder(notices)
     rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).alias("text"))

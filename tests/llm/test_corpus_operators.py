@@ -90,6 +90,20 @@ def test_shards_are_even_and_numbered(docs, texts):
     assert max(sizes.values()) <= sum(sizes.values()) / 5 + max(len((t or "").encode()) for t in texts.values())
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    sizes = {"a": 700, "b": 600, "c": 300, "d": 200, "e": 2500}  # copies; only e is more than a shard holds
+    rows = [(t, i) for t, n in sizes.items() for i in range(n)] + [(f"{i:04}"[:1 + i % 4] + "z" * (i % 9), i) for i in range(3000)]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(rows)], "doc_id long, text string").repartition(4)
+    found, shards, slots, bytes_in = sharding.assign_shards(docs, 6).collect(), defaultdict(set), defaultdict(list), defaultdict(int)
+    for r in found:
+        shards[r["text"]].add(r["shard"])
+        slots[r["shard"]].append(r["slot"])
+        bytes_in[r["shard"]] += r["size"]
+    assert len(found) == len(rows) and {t for t, s in shards.items() if len(s) > 1} <= {"e"}
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and set(slots) == set(range(6))
+    assert max(bytes_in.values()) - min(bytes_in.values()) <= 2 * sharding.LARGE_GROUP * sum(bytes_in.values()) / 6
+
+
 def test_repeated_passages_go_from_later_documents(docs, texts):
     first = {}
     for d, t in sorted(texts.items()):
@@ -216,6 +230,17 @@ def test_largest_products_are_exact(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_short_vectors_are_not_compared_with_queries_they_cannot_serve(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BUCKET", 50)
+    rng = np.random.default_rng(3)
+    rows = [(i, (rng.normal(size=4) * 2.0 ** rng.integers(-6, 3)).tolist()) for i in range(1000)] + [(1000, [0.0] * 4), (1001, [-9.0] * 4)]
+    found = top_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()
+    v = np.floor(256 * np.array([x for _, x in rows])).astype(np.int64)
+    want = {(q, n + 1, int(k), int((v @ v[q])[k])) for q in range(0, 1002, 20)
+            for n, k in enumerate([k for k in np.lexsort((np.arange(len(v)), -(v @ v[q]))) if k != q][:5])}
+    assert {tuple(r) for r in found} == want
+
+
 def test_licence_notices_are_found_with_their_place(spark):
     body = "plain words that are no notice at all and go on for a while " * 30
     rows = [(i, body[: 17 * i] + "\n— " + notice + ".\n" + body) for i, notice in enumerate(n for ns in licences.NOTICES.values() for n in ns)]
@@ -233,6 +258,40 @@ def test_each_notice_tells_its_own_licence(spark):
         licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string"), notices={"none": ["--"]})
 
 
+def test_whole_licences_that_begin_alike_are_told_apart(spark):
+    rng, body = random.Random(4), "some other words that stand around it " * 20
+    whole = {name: max(texts, key=len) for name, texts in licences.NOTICES.items() if name in ("MIT", "NCSA", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause")}
+    rows = []
+    for name, text in whole.items():
+        for changes in (0, 0, 1, 2, 3):  # a few words differ, as holders' names do
+            w = text.split()
+            for k in rng.sample(range(len(w)), changes):
+                w[k] = f"changed{k}"
+            rows.append((len(rows), name, body[: 38 * rng.randint(0, 20)] + " ".join(w) + "\n" + body))
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, name string, text string")).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, name) for i, name, _ in rows]
+
+
+def test_notices_are_those_of_a_plain_scan(spark):
+    rng, notices = random.Random(8), {f"L{i}": [" ".join(f"w{i}x{k}" for k in range(n))] for i, n in enumerate((3, 6, 9, 20, 45, 130, 300))}
+    rows = []
+    for i in range(300):
+        name = rng.choice(list(notices))
+        w = notices[name][0].split()
+        for k in rng.sample(range(len(w)), rng.randint(0, max(1, len(w) // 18))):
+            w[k] = "changed"
+        rows.append((i, " ".join(["before"] * rng.randint(0, 700) + w + ["after"] * rng.randint(0, 700))))
+    want = set()
+    for i, text in rows:
+        for name, (notice,) in notices.items():
+            size = min(5, len(notice.split()))
+            cut = lambda t: {tuple(t[k : k + size]) for k in range(len(t) - size + 1)}
+            if len(cut(notice.split()) & cut(text.split())) >= 0.8 * len(cut(notice.split())):
+                want.add((i, name))
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), notices=notices).collect()
+    assert {(r["doc_id"], r["licence"]) for r in found} == want and 100 < len(want) < 300
+
+
 def test_copies_of_a_notice_in_a_row_are_told_apart(spark):
     rows = [(100 * i + lead, "word " * lead + " ".join([n] * 3)) for i, n in enumerate(n for ns in licences.NOTICES.values() for n in ns) for lead in range(0, 20, 3)]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
