@@ -319,7 +319,8 @@ def test_empty_tables_give_empty_results(spark, nothing):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     for found in (exact_dedup.duplicate_groups(nothing), sharding.assign_shards(nothing), substring_dedup.remove_repeated_passages(nothing), near_dedup.near_duplicates(nothing),
                   packing.pack_documents(nothing, rules, 2), licences.find_licences(nothing), top_products.top_products(vectors, F.lit(True)),
-                  language.predict_language(nothing, language.fit_languages(nothing), ["doc_id"])):
+                  language.predict_language(nothing, language.fit_languages(nothing), ["doc_id"]), quality.document_statistics(nothing, ["doc_id"]),
+                  pieces.encode_and_decode(nothing, Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes(), ["doc_id"])):
         assert found.collect() == []
 
 
