@@ -122,11 +122,11 @@ def power_time_ordered_split(spark: SparkSession, tables: str, k: int = K) -> Da
 
     Readings whose date and time form no instant come after all others, by ``reading_id``.
     """
-    return _time_ordered(ds.power_readings_prepared(spark, tables).select("reading_id", "date", "time"), k).select(
+    return time_ordered(ds.power_readings_prepared(spark, tables).select("reading_id", "date", "time"), k).select(
         "reading_id", "reading_at", "split", "fold")
 
 
-def _time_ordered(readings: DataFrame, k: int) -> DataFrame:
+def time_ordered(readings: DataFrame, k: int) -> DataFrame:
     """Readings with ``reading_at``, ``split`` and ``fold`` by recorded instant."""
     ts, seconds = reading_instant()
     readings = readings.select("*", ts.alias("reading_at"), seconds.alias("_seconds"))
@@ -138,7 +138,7 @@ def _time_ordered(readings: DataFrame, k: int) -> DataFrame:
 def power_forward_cv(spark: SparkSession, tables: str, k: int = K) -> DataFrame:
     """Cross-validation of the readings that never trains on the future: all earlier folds train, the next validates."""
     readings = ds.power_readings_prepared(spark, tables)
-    rows = forward_iterations(_time_ordered(readings, k).where(F.col("split") == "train"), k)
+    rows = forward_iterations(time_ordered(readings, k).where(F.col("split") == "train"), k)
     return rows.select("iteration", "role", "reading_id", "reading_at", *[c for c in readings.columns if c != "reading_id"])
 
 

@@ -21,15 +21,16 @@ from pyspark.sql import types as T
 from splitwright.functions.parsing import is_decimal_text
 from splitwright.functions.percent import percent
 from splitwright.operators.audit import audit_export
-from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, cv_all_iterations, cv_iteration, union_folds
+from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, client_sweep, cv_all_iterations, cv_iteration, union_folds
+from splitwright.operators.dealing import deal_groups
 from splitwright.plans.jobs import dataset_info as jobs_dataset_info
-from splitwright.operators.splits import stratified_split
+from splitwright.operators.splits import stratified_kfold, stratified_split
 from splitwright.plans import datasets as ds
-from splitwright.plans.specs import DATASETS, ED_VISITS, DatasetSpec
+from splitwright.plans.specs import DATASETS, ED_VISITS, NET_FLOWS, DatasetSpec, assigned
 from splitwright.sources import export as X
 from splitwright.sources.file_tree import fold_file_listing, fold_files, read_fold_files, write_fold_files
 from splitwright.sources.storage import ensure_checkpoint_dir, fingerprint, list_dirs, path_exists, run_dir, shared_dir
-from splitwright.sources.tables import table_path
+from splitwright.sources.tables import read_table, table_path
 
 K = 10
 SEED = 42
@@ -170,6 +171,40 @@ def ed_patient_client_export(spark: SparkSession, tables: str, root: str | None
     return X.read_export(spark, root, info)
 
 
+def flow_device_client_export(spark: SparkSession, tables: str, root: str | None = None, seed: int = SEED, k: int = K) -> DataFrame:
+    """The client export of the flows for clients with data of their own: each device's training flows go to one client.
+
+    The split is that of the flows, and every client gets all validation and test flows.  Each client's own
+    training flows are cut into folds by attack type.  The export lies in a folder of its own.
+    """
+    root = root or f"{export_root(spark, tables)}/by_device"
+    flows = ds.stable(assigned(spark, tables, NET_FLOWS, seed, k))
+    columns = [c for c in flows.columns if c not in ("split", "fold")]
+    own = deal_groups(flows.where("split = 'train'"), "orig_host", seed=seed)
+    # Clients come first in the order of classes, so a client's flows are one run over the folds.
+    own = own.withColumn("_class", F.struct("num_clients", "client_id", NET_FLOWS.label))
+    train = stratified_kfold(own, "_class", NET_FLOWS.key, k, seed).withColumn("local_fold", F.col("fold"))
+    shared = client_sweep(flows.where("split <> 'train'"), k=k)
+    rows = train.select(*X.PARTITIONS, *columns).unionByName(shared.select(*X.PARTITIONS, *columns))
+    info = X.ExportInfo(NET_FLOWS.name, "", NET_FLOWS.task_type, NET_FLOWS.label, NET_FLOWS.key, tuple(NET_FLOWS.features(columns)), k,
+                        DEFAULT_CLIENT_COUNTS, input_fingerprint(spark, tables, NET_FLOWS, seed), 0, 0, 0)
+    return X.read_export(spark, root, X.write_client_rows(rows, root, info, own_train=True))
+
+
+def erase_patients(spark: SparkSession, tables: str, patients: DataFrame, root: str | None = None, patient_root: str | None = None) -> list[str]:
+    """Erase patients (``subject_id``) from the stored exports of the emergency visits, by visit and by patient.
+
+    Nobody else's rows change: they keep their part, fold and filled values.  The export by visit names no
+    patients, so the table of stays tells whose a visit is.  Returns the folders that still hold rows of theirs
+    because another process wrote them (see :func:`.export.erase_rows`).
+    """
+    root = root or export_root(spark, tables)
+    patients = patients.select("subject_id").distinct()
+    visits = read_table(spark, tables, "ed_stays").join(patients, "subject_id", "left_semi")
+    return [*X.erase_rows(spark, root, ED_VISITS.name, visits, "stay_id"),
+            *X.erase_rows(spark, patient_root or f"{root}/by_patient", ED_VISITS.name, patients, "subject_id")]
+
+
 def datasets_run_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Export every dataset afresh and report its sizes and status."""
     return run_datasets(spark, tables, resume=False)

@@ -26,12 +26,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from splitwright.operators.clients import DEFAULT_CLIENT_COUNTS, client_sweep, local_fold
 from splitwright.sources.storage import ensure_checkpoint_dir, list_files, new_run_id, path_exists, read_text_file
@@ -62,6 +63,8 @@ class ExportInfo:
     val_rows: int
     test_rows: int
     written_at: str = ""
+    #: Columns of the files, for exports that may hold no rows.
+    schema: str = ""
 
     @property
     def total_rows(self) -> int:
@@ -167,6 +170,57 @@ def write_export(
     return info
 
 
+def write_client_rows(rows: DataFrame, root: str, info: ExportInfo, own_train: bool = False) -> ExportInfo:
+    """Write rows that belong to clients already as a new version of the export that ``info`` describes, and commit it.
+
+    ``rows`` have the columns that :func:`read_export` gives.  ``own_train`` says that each client has training
+    rows of its own, so that those of a configuration add up.  Spark sizes the write tasks by folder,
+    and splits folders that are too large for one.
+    """
+    spark, version = rows.sparkSession, new_run_id()
+    target = version_dir(root, info.dataset, version)
+    _written.add(target)
+    rows = rows.withColumn("local_fold", F.coalesce("local_fold", F.lit(0)).cast("int"))
+    rows.hint("rebalance", *PARTITIONS).write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(target)
+    info = replace(info, version=version, written_at=datetime.now(timezone.utc).isoformat(), schema=rows.schema.json())
+    folders = read_export(spark, root, info).groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = {(r["num_clients"], r["client_id"], r["split"], r["local_fold"] or 0): r["n"] for r in folders}
+    manifest = [{"num_clients": n, "client_id": c, "split": s, "local_fold": f, "rows": counts.get((n, c, s, f), 0)} for n, c, s, f, _ in folder_grid(info.client_counts, info.k)]
+    write_text_file(spark, f"{target}/{MANIFEST}", json.dumps(manifest))
+    one = [m for m in manifest if m["num_clients"] == info.client_counts[0]]
+    total = lambda split, everyone=False: sum(m["rows"] for m in one if m["split"] == split and (everyone or m["client_id"] == 1))
+    info = replace(info, train_rows=total("train", own_train), val_rows=total("val"), test_rows=total("test"))
+    write_text_file(spark, f"{dataset_dir(root, info.dataset)}/{COMMITS}/{version}.json", info.to_json())
+    return info
+
+
+def erase_rows(spark: SparkSession, root: str, dataset: str, gone: DataFrame, key: str, own_train: bool = False) -> list[str]:
+    """Take the rows whose ``key`` is in ``gone`` out of every stored export of ``dataset``; all others stay as they are.
+
+    The current export is written again without them, in the same parts and folds, and then every version that
+    held them is removed, superseded and unfinished ones included.  Versions that hold none stay, so erasing
+    again changes nothing.  Only versions that this process wrote are removed: the result lists the
+    folders of all others, for the owner of the storage to remove.  Don't export the dataset at the same time.
+    """
+    gone = gone.select(key).where(F.col(key).isNotNull()).distinct()
+    done = {i.version: i for i in history(spark, root, dataset)}
+    stored = [d.removeprefix("version=") for d in list_dirs(spark, dataset_dir(root, dataset)) if d.startswith("version=")]
+    held = [v for v in stored if v not in done or not read_export(spark, root, done[v]).join(gone, key, "left_semi").isEmpty()]
+    current = committed(spark, root, dataset)
+    if current and current.version in held:
+        rows = read_export(spark, root, current)
+        left = rows.join(gone, key, "left_anti").select(*rows.columns)
+        write_client_rows(left, root, current, own_train)
+    foreign = []
+    for target in (version_dir(root, dataset, v) for v in held):
+        if target in _written:
+            remove_dir(spark, target)
+            _written.discard(target)
+        else:
+            foreign.append(target)
+    return foreign
+
+
 def _commits(spark: SparkSession, root: str, dataset: str) -> list[str]:
     return sorted(p for p, _ in list_files(spark, f"{dataset_dir(root, dataset)}/{COMMITS}", ".json"))
 
@@ -221,7 +275,10 @@ def read_export(spark: SparkSession, root: str, info: ExportInfo) -> DataFrame:
     Filters on the four partition columns prune folders before any file is opened.
     """
     target = version_dir(root, info.dataset, info.version)
-    df = spark.read.option("basePath", target).parquet(target)
+    reader = spark.read.option("basePath", target)
+    if info.schema:
+        reader = reader.schema(T.StructType.fromJson(json.loads(info.schema)))
+    df = reader.parquet(target)
     data_cols = [c for c in df.columns if c not in PARTITIONS]
     lf = F.when(F.col("local_fold") != 0, F.col("local_fold")).cast("int")
     return df.select(F.col("num_clients").cast("int").alias("num_clients"), F.col("client_id").cast("int").alias("client_id"),
