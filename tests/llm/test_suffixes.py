@@ -48,3 +48,15 @@ def test_repeated_strings_are_those_of_all_windows(spark, ranges):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert suffixes.remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string"), ["doc_id"]).collect() == []
+
+
+def test_strings_repeated_only_inside_a_short_circle_are_removed(spark):
+    share_package(spark)
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefgh ijklmnop", k=n))
+    circles = {1: text(1) * 450, 8: "circular" * 60, 90: text(90) * 6, 200: text(200) * 3}
+    docs = [(k, f"{text(300)}#{x}#{text(200)}") for k, x in circles.items()] + [(0, f"{text(300)}#{text(90) * 5}")]
+    table = spark.createDataFrame([*docs, (5, "once" * 100)], "doc_id int, text string")
+    got = {r["doc_id"]: (r["n_removed"], r["kept"].decode()) for r in suffixes.remove_repeated_strings(table, ["doc_id"]).collect()}
+    want = {k: (len(circles[k]), x.replace(circles[k], "")) for k, x in docs if k}
+    assert got == want | {0: (0, docs[-1][1]), 5: (0, "once" * 100)}
