@@ -7,11 +7,13 @@ from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from splitwright.operators.prepare import cap_rows
 from splitwright.plans import pipeline
 from splitwright.plans.specs import DATASETS, ed_visits
 from splitwright.sources import export as X
+from splitwright.sources import storage
 
 
 def test_only_old_superseded_exports_are_removed(spark, data_dir):
@@ -62,3 +64,12 @@ def test_a_cap_holds_for_features_splits_and_counts(spark, data_dir):
     kept = spec.prepare(spark, tables)
     assert sorted(r["stay_id"] for r in kept.select("stay_id").collect()) == everyone[:25]
     assert spec.counts(spark, tables).agg({"n": "sum"}).first()[0] == spec.assign(kept).count()
+
+
+def test_an_export_leaves_nothing_but_its_files_in_the_shared_folder(spark, tmp_path):
+    rows = spark.range(50).select("id", F.lit("a").alias("label"), F.lit("train").alias("split"), (F.col("id") % 10 + 1).cast("int").alias("fold"))
+    before = storage.list_files(spark, storage.shared_dir(spark))
+    info = X.write_export(rows, str(tmp_path / "export"), "plain", "classification", "label", ["id"], [], rows_per_file=3)
+    assert storage.list_files(spark, storage.shared_dir(spark)) == before
+    stored = X.read_export(spark, str(tmp_path / "export"), info)
+    assert stored.count() == 14 * 50 and X.files_complete(spark, str(tmp_path / "export"), info)
