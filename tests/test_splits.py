@@ -214,3 +214,10 @@ def test_holdout_and_kfold(spark):
     assert len(folds) == 40
     sizes = Counter(r["fold"] for r in folds)
     assert max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_rows_to_rank_are_never_broadcast(spark, capsys):
+    df = spark.range(0, 1000, 1, 4).select("id", (F.col("id") % 3).alias("g"))
+    seeded_rank(df, ["id"], by=["g"]).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
