@@ -73,3 +73,10 @@ def test_an_export_leaves_nothing_but_its_files_in_the_shared_folder(spark, tmp_
     assert storage.list_files(spark, storage.shared_dir(spark)) == before
     stored = X.read_export(spark, str(tmp_path / "export"), info)
     assert stored.count() == 14 * 50 and X.files_complete(spark, str(tmp_path / "export"), info)
+
+
+def test_equal_rows_are_spread_over_files_of_the_size_asked_for(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 4).select(F.lit("a").alias("label"), F.lit("train").alias("split"), F.lit(1).alias("fold"))
+    info = X.write_export(rows, str(tmp_path), "plain", "classification", "label", [], [], rows_per_file=1000)
+    folder = f"{X.version_dir(str(tmp_path), 'plain', info.version)}/num_clients=2/client_id=1/split=train/local_fold=1"
+    assert len(storage.list_files(spark, folder, ".parquet")) == 4 and X.files_complete(spark, str(tmp_path), info)
