@@ -14,7 +14,7 @@ from splitwright.operators.splits import grow_stratified_split, stratified_split
 from splitwright.plans import datasets as ds
 from splitwright.plans import jobs, pipeline
 from splitwright.sources import export as X
-from splitwright.sources.file_tree import write_fold_files
+from splitwright.sources.file_tree import write_fold_files, write_shared_fold_files
 from splitwright.sources.tables import read_table
 from splitwright.sources.text import read_stays_text, read_triage_text, read_vitals_text, write_delimited
 
@@ -96,3 +96,13 @@ def test_the_patient_export_leaves_other_exports_alone(spark, data_dir):
     before = json.dumps([i.version for i in X.discover(spark, root)])
     pipeline.ed_patient_client_export(spark, tables)
     assert json.dumps([i.version for i in X.discover(spark, root)]) == before
+
+
+def test_shared_fold_files_equal_those_written_client_by_client(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 5).select((5000 - F.col("id")).alias("id"), F.concat(F.lit('a "b", '), "id").alias("x"), F.lit("y").alias("y"),
+                                             F.when(F.col("id") % 5 > 0, "train").otherwise("val").alias("split"),
+                                             F.when(F.col("id") % 5 > 0, F.col("id") % 3 + 1).cast("int").alias("fold"))
+    info = X.write_export(rows, f"{tmp_path}/export", "d", "classification", "y", ["id"], ["x"], client_counts=(2, 3), k=4)
+    names = write_shared_fold_files(spark, f"{tmp_path}/export", info, f"{tmp_path}/shared", ["id"], ["id"])
+    assert write_fold_files(X.read_export(spark, f"{tmp_path}/export", info), f"{tmp_path}/single", "d", ["id"], ["id"], (2, 3), 4) == names
+    assert len(names) == 5 * 6 and all(Path(tmp_path, "shared", n).read_text() == Path(tmp_path, "single", n).read_text() for n in names)
