@@ -80,3 +80,17 @@ def test_equal_rows_are_spread_over_files_of_the_size_asked_for(spark, tmp_path)
     info = X.write_export(rows, str(tmp_path), "plain", "classification", "label", [], [], rows_per_file=1000)
     folder = f"{X.version_dir(str(tmp_path), 'plain', info.version)}/num_clients=2/client_id=1/split=train/local_fold=1"
     assert len(storage.list_files(spark, folder, ".parquet")) == 4 and X.files_complete(spark, str(tmp_path), info)
+
+
+def test_every_row_is_written_once_for_each_client_and_never_besides(spark, tmp_path, monkeypatch):
+    seen, remove = [], storage.remove_dir
+    for module in (X, storage):
+        monkeypatch.setattr(module, "remove_dir", lambda s, path: (seen.append(path), remove(s, path)))
+    rows = spark.range(60).select("id", F.lit("a").alias("label"), F.when(F.col("id") < 50, "train").otherwise("val").alias("split"),
+                                  F.when(F.col("id") < 50, F.col("id") % 10 + 1).cast("int").alias("fold"))
+    info = X.write_export(rows, str(tmp_path), "plain", "classification", "label", ["id"], [], client_counts=(3, 2))
+    assert seen == []  # no copy was stored only to be removed
+    want = {(n, c, "train" if i < 50 else "val", (i % 10 - (c - 1) * (10 // n)) % 10 + 1 if i < 50 else None, i)
+            for n in (3, 2) for c in range(1, n + 1) for i in range(60)}
+    found = [(r["num_clients"], r["client_id"], r["split"], r["local_fold"], r["id"]) for r in X.read_export(spark, str(tmp_path), info).collect()]
+    assert len(found) == len(want) and set(found) == want and X.files_complete(spark, str(tmp_path), info)
