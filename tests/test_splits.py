@@ -221,3 +221,10 @@ def test_rows_to_rank_are_never_broadcast(spark, capsys):
     seeded_rank(df, ["id"], by=["g"]).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_digests_do_not_move_with_the_rows(spark):
+    rows = spark.range(100).select("id", F.lit("a").alias("label"))
+    plan = stratified_split(rows, "label", ["id"])._jdf.queryExecution().optimizedPlan().toString()
+    ranked = plan[: plan.index("Join")]
+    assert "md5" in ranked and "_rank_digest" not in plan
