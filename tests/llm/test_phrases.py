@@ -49,3 +49,17 @@ def test_phrases_equal_those_of_plain_counting(spark, monkeypatch, naming_tasks)
     got = {tuple(r) for r in phrases.collocations(docs, least=15, most=40).collect()}
     assert got == plain_collocations(rows, 15, 40)
     assert phrases.collocations(docs.where("lang = 'fr'")).collect() == []
+
+
+def test_phrases_that_share_slots_are_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SLOT_BITS", 15)
+    share_package(spark)
+    rows = [("en", " ".join([f"word{i}"] * 7)) for i in range(500)]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 1)
+    try:
+        got = {tuple(r) for r in phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=3).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    assert got == plain_collocations(rows, 3, 2000)
